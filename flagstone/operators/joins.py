@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagstone.sources.store import ensure_checkpoint_dir
+
 # Largest dimension, in rows, that is sent to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -24,6 +26,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materia
     rows instead of computing them twice.
     """
     if materialise:
+        ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     return F.broadcast(df) if df.count() <= max_rows else df
 

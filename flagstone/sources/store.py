@@ -24,8 +24,11 @@ class StoreNotConfigured(RuntimeError):
 
 
 def workspace(spark: SparkSession) -> str:
-    """The shared folder for stage outputs, from ``spark.checkpoint.dir``."""
-    location = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for stage outputs, from ``spark.checkpoint.dir``.
+
+    Falls back to the checkpoint folder set on the SparkContext.
+    """
+    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not location:
         raise StoreNotConfigured(
             "set spark.checkpoint.dir to a folder every executor can reach; "
@@ -34,6 +37,13 @@ def workspace(spark: SparkSession) -> str:
     return location.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the session's shared folder when it has none yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{workspace(spark)}/checkpoints")
+
+
 def stage_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder holding every stage output derived from the tables in ``tables_dir``."""
     norm = tables_dir.rstrip("/")
