@@ -3,7 +3,9 @@
 Stage outputs live in the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor can read them and a lost
 executor never takes a stage's result with it. Outputs are grouped per
-input location, which keeps the results of different input folders apart.
+Spark application and per input location: reports of one application share
+the stages it built, and a new application never picks up tables written
+by an earlier one.
 
 Writes replace earlier output. Spark commits a Parquet write as one job, so
 a stopped run leaves no committed partial table, and rerunning it leaves
@@ -49,7 +51,8 @@ def stage_root(spark: SparkSession, tables_dir: str) -> str:
     norm = tables_dir.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", norm.split("/")[-1] or "tables")
     digest = hashlib.sha1(norm.encode()).hexdigest()[:12]
-    return f"{workspace(spark)}/flagstone/{tag}-{digest}"
+    app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
+    return f"{workspace(spark)}/flagstone/{app}/{tag}-{digest}"
 
 
 def stage_path(spark: SparkSession, tables_dir: str, name: str) -> str:
