@@ -16,8 +16,8 @@ LETTERS = r"^[a-zA-Z]*$"
 DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # A decimal number without exponent, as money is written.
 PLAIN_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
-# Infinity written out, which numeric range checks treat as a number.
-INFINITY = r"^\s*[+-]?(?i:inf|infinity)\s*$"
+# A decimal number as above, or infinity written out (range checks treat it as a number).
+NUMBER = r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
 # An integer: optional sign and digits.
 INTEGER = r"^\s*[+-]?\d+\s*$"
 # NULL-free blank: empty, or only spaces and tabs from start to end.
@@ -53,7 +53,7 @@ def has_run(c: str | Column, n: int, chars: str = "a-zA-Z0-9") -> Column:
 def number(c: str | Column) -> Column:
     """Text read as a double; NULL unless it is a decimal number (or infinity)."""
     c = as_col(c)
-    return F.when(c.rlike(DECIMAL) | c.rlike(INFINITY), c.try_cast("double"))
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
 def integer(c: str | Column, type_name: str = "int") -> Column:

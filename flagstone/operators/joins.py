@@ -9,6 +9,7 @@ anything is shuffled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,21 @@ BROADCAST_MAX_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialise: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    With ``materialise`` the frame is first checkpointed to the shared
-    checkpoint folder, so the count and the later join read the same stored
-    rows instead of computing them twice.
+    With ``materialise`` the frame is persisted before it is counted, so the
+    count and the later join use the same computed rows instead of running
+    the aggregate twice; a block lost with an executor is recomputed from
+    its (short) lineage. Above the limit the frame is checkpointed to the
+    shared checkpoint folder instead, and Spark plans a sort-merge join.
     """
-    if materialise:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if not materialise:
+        return F.broadcast(df) if df.count() <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return stored
 
 
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -74,9 +82,10 @@ def attach_group_stat(
 ) -> DataFrame:
     """Add per-group aggregates to every row; a NULL in any key gives NULL stats.
 
-    The statistics are aggregated (partial, then final), materialised in the
-    checkpoint folder and joined back; the join is a broadcast when the
-    number of groups is within ``max_rows``.
+    The statistics are aggregated (partial, then final), materialised and
+    joined back; the join is a broadcast when the number of groups is within
+    ``max_rows``, and a sort-merge join on the checkpointed statistics
+    beyond it.
     """
     prefix = "__g_"
     grouped = (

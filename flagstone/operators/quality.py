@@ -1,14 +1,15 @@
 """Applying rule sets and counting the codes they give.
 
-Flags are added in one projection. Counting works on the declared codes of
-each rule: one global aggregate of conditional counts covers every
-(flag, code) pair in a single pass, with partial counts per task and a
-one-row final merge, so neither a hot code nor a hot key lands in one task.
+Flags are added in one projection. Counting unpivots the flag columns of
+each row into (flag, code) pairs and counts them with a grouped aggregate:
+Spark combines the pairs inside every task before the shuffle, so each
+task sends at most one row per (flag, code) whatever the skew of the data,
+and the final merge is tiny.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.functions.rules import Rule
@@ -19,9 +20,10 @@ def apply_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return df.withColumns({r.name: r.column() for r in rules})
 
 
-def _stack(pairs: list[tuple[list[Column], str]], names: list[str], count_name: str, agg_df: DataFrame) -> DataFrame:
-    rows = [F.struct(*[lbl.alias(n) for lbl, n in zip(labels, names)], F.col(alias).alias(count_name)) for labels, alias in pairs]
-    return agg_df.select(F.inline(F.array(*rows))).where(F.col(count_name) > 0)
+def _pairs(df: DataFrame, flag_cols: list[str], value) -> DataFrame:
+    """One (flag, value) row per flag column of every input row."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("flag"), value(F.col(c)).alias("value")) for c in flag_cols])
+    return df.select(F.inline(pairs))
 
 
 def code_counts(df: DataFrame, rules: list[Rule], include_null: bool = False) -> DataFrame:
@@ -30,17 +32,10 @@ def code_counts(df: DataFrame, rules: list[Rule], include_null: bool = False) ->
     Returns ``flag string, code string, rows bigint``. NULL flags are counted
     as a code only when ``include_null`` is set.
     """
-    aggs, pairs = [], []
-    for r in rules:
-        codes: list[str | None] = list(r.codes)
-        if include_null:
-            codes.append(None)
-        for code in codes:
-            alias = f"n{len(aggs)}"
-            test = F.col(r.name).isNull() if code is None else (F.col(r.name) == F.lit(code))
-            aggs.append(F.count_if(test).alias(alias))
-            pairs.append(([F.lit(r.name), F.lit(code).cast("string")], alias))
-    return _stack(pairs, ["flag", "code"], "rows", df.agg(*aggs))
+    pairs = _pairs(df, [r.name for r in rules], lambda c: c)
+    if not include_null:
+        pairs = pairs.where(F.col("value").isNotNull())
+    return pairs.groupBy("flag", F.col("value").alias("code")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def family_counts(df: DataFrame, flag_cols: list[str], families: list[str]) -> DataFrame:
@@ -49,14 +44,12 @@ def family_counts(df: DataFrame, flag_cols: list[str], families: list[str]) -> D
     Codes whose first letter is not in ``families``, and NULL codes, are left
     out. Returns ``flag string, family string, rows bigint``.
     """
-    aggs, pairs = [], []
-    for c in flag_cols:
-        first = F.substring(F.col(c), 1, 1)
-        for fam in families:
-            alias = f"n{len(aggs)}"
-            aggs.append(F.count_if(first == F.lit(fam)).alias(alias))
-            pairs.append(([F.lit(c), F.lit(fam)], alias))
-    return _stack(pairs, ["flag", "family"], "rows", df.agg(*aggs))
+    pairs = _pairs(df, flag_cols, lambda c: F.substring(c, 1, 1))
+    return (
+        pairs.where(F.col("value").isin(families))
+        .groupBy("flag", F.col("value").alias("family"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
 
 
 def family_rows(df: DataFrame, flag_cols: list[str], family: str) -> DataFrame:

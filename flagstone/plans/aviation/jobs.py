@@ -23,7 +23,7 @@ from flagstone.plans.aviation.quality import (
 )
 from flagstone.plans.aviation.star import build_quality_star, build_star, key_integrity
 from flagstone.sources.store import stage_path, stored
-from flagstone.sources.tables import scan_text_table, table_path
+from flagstone.sources.tables import scan_text_table, spread, table_path
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,11 @@ def raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return scan_text_table(spark, table_path(tables_dir, name))
 
 
+def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw flights, spread over all cores for the row-wise rule and repair work."""
+    return spread(raw_table(spark, tables_dir, "flights"))
+
+
 # --- quality audit -------------------------------------------------------
 
 def airports_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
@@ -49,17 +54,17 @@ def planes_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = T
 def flights_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
     """Flag the raw flights with the eleven time and route flags and store them."""
     return stored(spark, stage_path(spark, tables_dir, "flights_flagged"),
-                  lambda: flag_flights(raw_table(spark, tables_dir, "flights")), rebuild)
+                  lambda: flag_flights(raw_flights(spark, tables_dir)), rebuild)
 
 
 def flights_time_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date, clock and delay flags of every raw flight."""
-    return flag_flights_time(raw_table(spark, tables_dir, "flights"))
+    return flag_flights_time(raw_flights(spark, tables_dir))
 
 
 def flights_route_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier, aircraft, flight, route, air-time and distance flags of every raw flight."""
-    return flag_flights_route(raw_table(spark, tables_dir, "flights"))
+    return flag_flights_route(raw_flights(spark, tables_dir))
 
 
 def quality_flags_star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +109,7 @@ def planes_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True, a
 def flights_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
     """Cleanse the raw flights and store the result."""
     return stored(spark, stage_path(spark, tables_dir, "flights_clean"),
-                  lambda: cleanse_flights(raw_table(spark, tables_dir, "flights")), rebuild)
+                  lambda: cleanse_flights(raw_flights(spark, tables_dir)), rebuild)
 
 
 def flight_star(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:

@@ -6,6 +6,11 @@ letter names the column part (MY missing year, FD bad departure time, ...).
 Missing means NULL or empty; the text ``NA`` is not missing. Numeric checks
 read the text as a decimal number, so text that is not a number never
 matches them. Ranges are inclusive. The first matching check wins.
+
+Every text cell that a check reads as a number is parsed once per row into
+a helper column (``__n_<column>``); the rules compare the helpers, and the
+helpers are dropped after flagging. Parsing is a pattern match, so doing it
+once instead of once per check keeps the projection cheap.
 """
 
 from __future__ import annotations
@@ -43,8 +48,37 @@ ENGINES = ["Turbo-fan", "Turbo-jet", "Turbo-prop", "Turbo-shaft", "4 Cycle"]
 TAILNUM_PATTERN = r"^N[0-9]{3}[a-zA-Z0-9]{2}$"
 
 
+NUMERIC_CHECKED = {
+    "airports": ["lat", "lon", "alt", "tz"],
+    "planes": ["year", "engines", "seats", "speed"],
+    "flights": ["year", "month", "day", "hour", "minute", "air_time", "distance"],
+}
+CLOCK_COLUMNS = ["dep_time", "arr_time"]
+
+
+def _n(c: str) -> Column:
+    """The parsed number of text column ``c`` (a helper column)."""
+    return F.col(f"__n_{c}")
+
+
+def number_helpers(table: str) -> dict[str, Column]:
+    """Helper columns holding each numerically checked column parsed once."""
+    helpers = {f"__n_{c}": number(c) for c in NUMERIC_CHECKED[table]}
+    if table == "flights":
+        for c in CLOCK_COLUMNS:
+            helpers[f"__n_{c}_hour"] = number(clock_hour_text(c))
+            helpers[f"__n_{c}_minute"] = number(clock_minute_text(c))
+    return helpers
+
+
+def with_rules(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
+    """Add the helper columns, apply ``rules``, drop the helpers."""
+    helpers = number_helpers(table)
+    return apply_rules(df.withColumns(helpers), rules).drop(*helpers)
+
+
 def _outside(c: str, lo: float, hi: float) -> Column:
-    n = number(c)
+    n = _n(c)
     return (n < lo) | (n > hi)
 
 
@@ -62,7 +96,7 @@ def airports_rules() -> list[Rule]:
         Rule("qa_name", [("M", is_missing("name"))]),
         _number_rule("qa_lat", "lat", -180, 180),
         _number_rule("qa_lon", "lon", -180, 180),
-        Rule("qa_alt", [("M", is_missing("alt")), ("I", number("alt") < 0), ("A", is_letters("alt"))]),
+        Rule("qa_alt", [("M", is_missing("alt")), ("I", _n("alt") < 0), ("A", is_letters("alt"))]),
         _number_rule("qa_tz", "tz", -11, 14),
         Rule("qa_dst", [("M", is_missing("dst")), ("C", ~F.col("dst").isin(DST_CODES))]),
     ]
@@ -83,7 +117,7 @@ def _model_prefix_missing() -> Column:
 
 def planes_rules() -> list[Rule]:
     tail = F.col("tailnum")
-    year = number("year")
+    year = _n("year")
     return [
         Rule("qa_tailnum", [
             ("M", is_missing(tail)),
@@ -106,8 +140,8 @@ def _bad_clock(c: str) -> Column:
     t = F.col(c)
     return (
         (F.length(t) < 3) | (F.length(t) > 4)
-        | _outside_col(number(clock_hour_text(t)), 0, 24)
-        | _outside_col(number(clock_minute_text(t)), 0, 60)
+        | _outside_col(_n(f"{c}_hour"), 0, 24)
+        | _outside_col(_n(f"{c}_minute"), 0, 60)
     )
 
 
@@ -116,11 +150,11 @@ def _outside_col(n: Column, lo: float, hi: float) -> Column:
 
 
 def flights_time_rules() -> list[Rule]:
-    month, day = number("month"), number("day")
+    month, day = _n("month"), _n("day")
     return [
         Rule("qa_year_month_day", [
             ("MY", is_missing("year")), ("MM", is_missing("month")), ("MD", is_missing("day")),
-            ("IY", number("year") < 1950),
+            ("IY", _n("year") < 1950),
             ("IM", _outside_col(month, 1, 12)),
             ("ID", F.when(month == 2, _outside_col(day, 1, 29)).otherwise(_outside_col(day, 1, 31))),
         ]),
@@ -138,7 +172,7 @@ def flights_time_rules() -> list[Rule]:
 
 def flights_route_rules() -> list[Rule]:
     tail = F.col("tailnum")
-    air, dist = number("air_time"), number("distance")
+    air, dist = _n("air_time"), _n("distance")
     return [
         Rule("qa_carrier", [("M", is_missing("carrier")), ("F", F.col("carrier").rlike(r"[^a-zA-Z0-9-]"))]),
         Rule("qa_tailnum", [
@@ -174,22 +208,22 @@ def flights_rules() -> list[Rule]:
 
 def flag_airports(raw: DataFrame) -> DataFrame:
     """Raw airports with their seven flags."""
-    return apply_rules(raw.select(AIRPORTS_COLUMNS), airports_rules())
+    return with_rules(raw.select(AIRPORTS_COLUMNS), "airports", airports_rules())
 
 
 def flag_planes(raw: DataFrame) -> DataFrame:
     """Raw planes with their nine flags."""
-    return apply_rules(raw.select(PLANES_COLUMNS), planes_rules())
+    return with_rules(raw.select(PLANES_COLUMNS), "planes", planes_rules())
 
 
 def flag_flights_time(raw: DataFrame) -> DataFrame:
-    return apply_rules(raw.select(FLIGHTS_COLUMNS), flights_time_rules())
+    return with_rules(raw.select(FLIGHTS_COLUMNS), "flights", flights_time_rules())
 
 
 def flag_flights_route(raw: DataFrame) -> DataFrame:
-    return apply_rules(raw.select(FLIGHTS_COLUMNS), flights_route_rules())
+    return with_rules(raw.select(FLIGHTS_COLUMNS), "flights", flights_route_rules())
 
 
 def flag_flights(raw: DataFrame) -> DataFrame:
     """Raw flights with the eleven time and route flags, repeats kept."""
-    return apply_rules(raw.select(FLIGHTS_COLUMNS), flights_rules())
+    return with_rules(raw.select(FLIGHTS_COLUMNS), "flights", flights_rules())

@@ -16,9 +16,17 @@ def raw_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_text_table(spark, table_path(tables_dir, "communities"))
 
 
-def communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed communities (lazy; reports read only the columns they use)."""
-    return type_communities(raw_communities(spark, tables_dir))
+def communities(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The typed communities, or only ``columns`` of them (lazy).
+
+    Typing is one parse per cell; a report that reads three of the 128
+    columns types just those three.
+    """
+    raw = raw_communities(spark, tables_dir)
+    return type_communities(raw.select(columns) if columns else raw)
+
+
+KEYS = ["state", "communityname"]
 
 
 def sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,48 +35,48 @@ def sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def police_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.police_budget(communities(spark, tables_dir))
+    return reports.police_budget(communities(spark, tables_dir, KEYS + ['PolicOperBudg']))
 
 
 def violent_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.violent_crime(communities(spark, tables_dir))
+    return reports.violent_crime(communities(spark, tables_dir, KEYS + ['ViolentCrimesPerPop']))
 
 
 def population(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.population(communities(spark, tables_dir))
+    return reports.population(communities(spark, tables_dir, KEYS + ['population']))
 
 
 def black_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.black_share(communities(spark, tables_dir))
+    return reports.black_share(communities(spark, tables_dir, KEYS + ['racepctblack']))
 
 
 def wage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wage_share(communities(spark, tables_dir))
+    return reports.wage_share(communities(spark, tables_dir, KEYS + ['pctWWage']))
 
 
 def youngest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.youngest(communities(spark, tables_dir))
+    return reports.youngest(communities(spark, tables_dir, KEYS + ['agePct12t21']))
 
 
 def corr_budget_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.corr_budget_crime(communities(spark, tables_dir))
+    return reports.corr_budget_crime(communities(spark, tables_dir, ['PolicOperBudg', 'ViolentCrimesPerPop']))
 
 
 def corr_white_police_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.corr_white_police_budget(communities(spark, tables_dir))
+    return reports.corr_white_police_budget(communities(spark, tables_dir, ['PctPolicWhite', 'PolicOperBudg']))
 
 
 def corr_population_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.corr_population_budget(communities(spark, tables_dir))
+    return reports.corr_population_budget(communities(spark, tables_dir, ['population', 'PolicOperBudg']))
 
 
 def corr_population_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.corr_population_crime(communities(spark, tables_dir))
+    return reports.corr_population_crime(communities(spark, tables_dir, ['population', 'ViolentCrimesPerPop']))
 
 
 def corr_income_crime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.corr_income_crime(communities(spark, tables_dir))
+    return reports.corr_income_crime(communities(spark, tables_dir, ['medIncome', 'ViolentCrimesPerPop']))
 
 
 def most_violent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.most_violent(communities(spark, tables_dir))
+    return reports.most_violent(communities(spark, tables_dir, KEYS + ['racepctblack', 'racePctWhite', 'racePctAsian', 'racePctHisp', 'ViolentCrimesPerPop']))

@@ -9,7 +9,7 @@ from flagstone.operators.quality import apply_rules, code_counts
 from flagstone.plans.retail import reports
 from flagstone.plans.retail.lines import LINE_COLUMNS, cleanse_lines, retail_rules, typed_lines
 from flagstone.sources.store import stage_path, stored
-from flagstone.sources.tables import scan_text_table, table_path
+from flagstone.sources.tables import scan_text_table, spread, table_path
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines with typed price, quantity and date columns added (lazy)."""
-    return typed_lines(raw_lines(spark, tables_dir))
+    return typed_lines(spread(raw_lines(spark, tables_dir)))
 
 
 def flagged_lines(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
@@ -40,7 +40,7 @@ def retail_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retail_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
     """Typed, filled lines with sale value, stored."""
     return stored(spark, stage_path(spark, tables_dir, "invoice_lines_clean"),
-                  lambda: cleanse_lines(raw_lines(spark, tables_dir)), rebuild)
+                  lambda: cleanse_lines(spread(raw_lines(spark, tables_dir))), rebuild)
 
 
 def gift_total(spark: SparkSession, tables_dir: str) -> DataFrame:

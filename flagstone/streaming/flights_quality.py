@@ -11,6 +11,7 @@ see committed files. Repeated input rows stay repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flagstone.plans.aviation.quality import flag_flights
@@ -26,16 +27,22 @@ def start_flights_quality_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Start flagging flight files that arrive under ``source`` (a folder or glob).
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and picks up new files as they land.
+    ``spread_to`` hashes each micro-batch over that many partitions before
+    flagging, for sources whose files hold few row groups.
     """
     reader = spark.readStream.schema(all_text_schema(FLIGHTS_COLUMNS))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    flagged = flag_flights(reader.parquet(source))
+    rows = reader.parquet(source)
+    if spread_to:
+        rows = rows.repartition(spread_to, F.xxhash64(*FLIGHTS_COLUMNS))
+    flagged = flag_flights(rows)
     writer = (
         flagged.writeStream.format("parquet")
         .outputMode("append")
@@ -46,9 +53,10 @@ def start_flights_quality_stream(
 
 
 def run_flights_quality_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
     """Process every flight file available now and return the sink's committed rows."""
-    query = start_flights_quality_stream(spark, source, sink, checkpoint, max_files_per_trigger)
+    query = start_flights_quality_stream(spark, source, sink, checkpoint, max_files_per_trigger,
+                                         spread_to=spread_to)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -58,9 +66,14 @@ def run_flights_quality_stream(spark: SparkSession, source: str, sink: str, chec
 def flights_quality_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the flights table of ``tables_dir`` through the audit into the stage store."""
     # A glob matches the table whether it is one Parquet file or a folder of files.
+    source = table_path(tables_dir, "flights") + "*"
+    # Spread micro-batches only when the files scan as fewer partitions than there are cores.
+    cores = spark.sparkContext.defaultParallelism
+    spread_to = cores if spark.read.parquet(source).rdd.getNumPartitions() < cores else None
     return run_flights_quality_stream(
         spark,
-        table_path(tables_dir, "flights") + "*",
+        source,
         stage_path(spark, tables_dir, "flights_flagged_stream"),
         stage_path(spark, tables_dir, "flights_flagged_stream_checkpoint"),
+        spread_to=spread_to,
     )
