@@ -21,6 +21,7 @@ from flagstone.plans.aviation.quality import (
     flag_flights_time,
     flag_planes,
 )
+from flagstone.plans.aviation.repair_audit import repair_audit
 from flagstone.plans.aviation.star import build_quality_star, build_star, key_integrity
 from flagstone.sources.store import stage_path, stored
 from flagstone.sources.tables import scan_text_table, spread, table_path
@@ -130,6 +131,11 @@ def flight_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star
 
 
+def flights_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights violating each repaired condition before and after cleansing."""
+    return repair_audit(raw_table(spark, tables_dir, "flights"), flights_cleanse(spark, tables_dir, rebuild=False))
+
+
 def star_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, unmatched and repeated keys per join role of the star, on the raw keys."""
     return key_integrity(

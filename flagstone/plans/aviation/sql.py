@@ -396,3 +396,20 @@ DESTINATIONS_BY_SEASON = _ranked("fl_dep_season, air2_faa")
 DELAY_CATEGORIES = _ranked("fl_dep_delay_category")
 CATEGORISED_ROUTES = _ranked("air_faa, air2_faa", "WHERE fl_dep_delay_category IS NOT NULL")
 APPROX_TOLERANCE = 0.05
+
+REPAIR_AUDIT = f"""
+WITH fl AS ({FLIGHTS_CLEAN}),
+typed AS (SELECT dep_time, arr_time, {_int('dep_delay')} AS dep_delay, {_int('arr_delay')} AS arr_delay,
+                 {_int('air_time')} AS air_time FROM flights),
+b AS (SELECT count(*) FILTER (WHERE dep_time = 'NA') AS dep_time_na, count(*) FILTER (WHERE arr_time = 'NA') AS arr_time_na,
+             count(*) FILTER (WHERE dep_delay IS NULL) AS dep_delay_null, count(*) FILTER (WHERE arr_delay IS NULL) AS arr_delay_null,
+             count(*) FILTER (WHERE air_time IS NULL) AS air_time_null FROM typed),
+a AS (SELECT count(*) FILTER (WHERE dep_time = 'NA') AS dep_time_na, count(*) FILTER (WHERE arr_time = 'NA') AS arr_time_na,
+             count(*) FILTER (WHERE dep_delay IS NULL) AS dep_delay_null, count(*) FILTER (WHERE arr_delay IS NULL) AS arr_delay_null,
+             count(*) FILTER (WHERE air_time IS NULL) AS air_time_null FROM fl)
+SELECT 'dep_time_na' AS "check", b.dep_time_na AS before, a.dep_time_na AS after FROM a, b
+UNION ALL SELECT 'arr_time_na', b.arr_time_na, a.arr_time_na FROM a, b
+UNION ALL SELECT 'dep_delay_null', b.dep_delay_null, a.dep_delay_null FROM a, b
+UNION ALL SELECT 'arr_delay_null', b.arr_delay_null, a.arr_delay_null FROM a, b
+UNION ALL SELECT 'air_time_null', b.air_time_null, a.air_time_null FROM a, b
+"""

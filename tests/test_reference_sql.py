@@ -34,6 +34,7 @@ CASES = [
     (av.flights_cleanse, av_sql.FLIGHTS_CLEAN),
     (av.flight_star_build, av_sql.FLIGHT_STAR),
     (av.star_integrity_check, av_sql.STAR_INTEGRITY),
+    (av.flights_repair_audit, av_sql.REPAIR_AUDIT),
     (av.airports_by_region, av_sql.AIRPORTS_BY_REGION),
     (av.max_alt_difference, av_sql.MAX_ALT_DIFFERENCE),
     (av.mean_delay, av_sql.MEAN_DELAY),
