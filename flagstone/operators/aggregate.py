@@ -18,7 +18,9 @@ def share(df: DataFrame, key: str | list[str], scale: int = 2) -> DataFrame:
     """Rows per key value (NULL is a group) and their share of all rows.
 
     Returns the key columns, ``count`` and ``share`` = count / total rounded
-    half up. The total is summed over the grouped rows, not the input.
+    half up. The total is summed over the grouped rows, not the input, in a
+    window over all groups: meant for keys with a bounded number of values
+    (sex, marital status, a label), whose grouped rows fit one task.
     """
     keys = [key] if isinstance(key, str) else key
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -82,12 +83,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return False
 
 
+_locks: dict[str, threading.RLock] = {}
+_locks_guard = threading.Lock()
+
+
+def _lock_for(path: str) -> threading.RLock:
+    with _locks_guard:
+        return _locks.setdefault(path, threading.RLock())
+
+
 def stored(spark: SparkSession, path: str, build, rebuild: bool = False) -> DataFrame:
     """Read the stage output at ``path``, building it with ``build()`` first if needed.
 
     ``build`` returns the DataFrame to persist; it runs when the output is
-    absent or incomplete, or when ``rebuild`` is set.
+    absent or incomplete, or when ``rebuild`` is set. Callers on several
+    threads of one application build a given output one at a time.
     """
-    if rebuild or not is_complete(spark, path):
-        write_table(build(), path)
-    return spark.read.parquet(path)
+    with _lock_for(path):
+        if rebuild or not is_complete(spark, path):
+            write_table(build(), path)
+        return spark.read.parquet(path)

@@ -84,11 +84,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table stored as a few large row groups scans as a few tasks, and
     CPU-heavy row-wise work (rule sets, parsing) then runs on a few cores.
     A large table already scans as many partitions and is returned as it is,
-    so this adds no shuffle at scale. Rows are placed by a hash of all their
-    values, which is deterministic on a retry without the sort a round-robin
-    repartition needs; repeated rows land together, which no caller relies on.
+    so this adds no shuffle at scale. Rows are placed by a hash of their
+    position in the scan, which needs no sort (unlike a round-robin
+    repartition) and references no column, so column pruning still reaches
+    the scan below it.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, F.xxhash64(*df.columns))
+    return df.repartition(target, F.monotonically_increasing_id())

@@ -19,13 +19,16 @@ from flagstone.plans.aviation.schemas import FLIGHTS_COLUMNS
 from flagstone.sources.store import stage_path
 from flagstone.sources.tables import all_text_schema, table_path
 
+# Files per micro-batch: a large backlog is consumed in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def start_flights_quality_stream(
     spark: SparkSession,
     source: str,
     sink: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
     spread_to: int | None = None,
 ) -> StreamingQuery:
@@ -53,7 +56,8 @@ def start_flights_quality_stream(
 
 
 def run_flights_quality_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+                               spread_to: int | None = None) -> DataFrame:
     """Process every flight file available now and return the sink's committed rows."""
     query = start_flights_quality_stream(spark, source, sink, checkpoint, max_files_per_trigger,
                                          spread_to=spread_to)
