@@ -21,7 +21,7 @@ from flagstone.plans.aviation.quality import (
     flag_flights_time,
     flag_planes,
 )
-from flagstone.plans.aviation.repair_audit import repair_audit
+from flagstone.plans.aviation.repair_audit import class_domains, planes_repair_audit, repair_audit
 from flagstone.plans.aviation.star import build_quality_star, build_star, key_integrity
 from flagstone.sources.store import stage_path, stored
 from flagstone.sources.tables import scan_text_table, spread, table_path
@@ -136,6 +136,20 @@ def flights_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_audit(raw_table(spark, tables_dir, "flights"), flights_cleanse(spark, tables_dir, rebuild=False))
 
 
+def planes_repair_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planes with a zero or missing year, a missing speed or a parenthesised model, before and after cleansing."""
+    return planes_repair_audit(raw_table(spark, tables_dir, "planes"), planes_cleanse(spark, tables_dir, rebuild=False))
+
+
+def derived_class_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per value of every derived class column of the cleansed aviation tables."""
+    return class_domains({
+        "airports": airports_cleanse(spark, tables_dir, rebuild=False),
+        "planes": planes_cleanse(spark, tables_dir, rebuild=False),
+        "flights": flights_cleanse(spark, tables_dir, rebuild=False),
+    })
+
+
 def star_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, unmatched and repeated keys per join role of the star, on the raw keys."""
     return key_integrity(

@@ -413,3 +413,33 @@ UNION ALL SELECT 'dep_delay_null', b.dep_delay_null, a.dep_delay_null FROM a, b
 UNION ALL SELECT 'arr_delay_null', b.arr_delay_null, a.arr_delay_null FROM a, b
 UNION ALL SELECT 'air_time_null', b.air_time_null, a.air_time_null FROM a, b
 """
+
+PLANES_REPAIR_AUDIT = f"""
+WITH pl AS ({PLANES_CLEAN}),
+typed AS (SELECT {_int('year')} AS year, {_int('speed')} AS speed, model FROM planes),
+counts AS (
+  SELECT 'before' AS stage, count(*) FILTER (WHERE year = 0) AS year_zero, count(*) FILTER (WHERE year IS NULL) AS year_null,
+         count(*) FILTER (WHERE speed IS NULL) AS speed_null,
+         count(*) FILTER (WHERE regexp_matches(model, '\\([^()]*\\)')) AS model_parenthesised FROM typed
+  UNION ALL
+  SELECT 'after', count(*) FILTER (WHERE year = 0), count(*) FILTER (WHERE year IS NULL), count(*) FILTER (WHERE speed IS NULL),
+         count(*) FILTER (WHERE regexp_matches(model, '\\([^()]*\\)')) FROM pl
+)
+SELECT "check", sum(n) FILTER (WHERE stage = 'before')::BIGINT AS before, sum(n) FILTER (WHERE stage = 'after')::BIGINT AS after
+FROM counts UNPIVOT (n FOR "check" IN (year_zero, year_null, speed_null, model_parenthesised))
+GROUP BY "check"
+"""
+
+DERIVED_CLASS_DOMAINS = f"""
+WITH ap AS ({AIRPORTS_CLEAN}), pl AS ({PLANES_CLEAN}), fl AS ({FLIGHTS_CLEAN})
+SELECT 'airports' AS table_name, 'region' AS "column", region AS value, count(*) AS rows FROM ap GROUP BY region
+UNION ALL SELECT 'airports', 'type', type, count(*) FROM ap GROUP BY type
+UNION ALL SELECT 'airports', 'military', CASE WHEN military THEN 'true' ELSE 'false' END, count(*) FROM ap GROUP BY military
+UNION ALL SELECT 'airports', 'administration', administration, count(*) FROM ap GROUP BY administration
+UNION ALL SELECT 'planes', 'type', type, count(*) FROM pl GROUP BY type
+UNION ALL SELECT 'planes', 'manufacturer', manufacturer, count(*) FROM pl GROUP BY manufacturer
+UNION ALL SELECT 'planes', 'engine_type', engine_type, count(*) FROM pl GROUP BY engine_type
+UNION ALL SELECT 'flights', 'haul_duration', haul_duration, count(*) FROM fl GROUP BY haul_duration
+UNION ALL SELECT 'flights', 'dep_season', dep_season, count(*) FROM fl GROUP BY dep_season
+UNION ALL SELECT 'flights', 'dep_delay_category', dep_delay_category, count(*) FROM fl GROUP BY dep_delay_category
+"""

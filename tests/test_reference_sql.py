@@ -35,6 +35,8 @@ CASES = [
     (av.flight_star_build, av_sql.FLIGHT_STAR),
     (av.star_integrity_check, av_sql.STAR_INTEGRITY),
     (av.flights_repair_audit, av_sql.REPAIR_AUDIT),
+    (av.planes_repair_check, av_sql.PLANES_REPAIR_AUDIT),
+    (av.derived_class_domains, av_sql.DERIVED_CLASS_DOMAINS),
     (av.airports_by_region, av_sql.AIRPORTS_BY_REGION),
     (av.max_alt_difference, av_sql.MAX_ALT_DIFFERENCE),
     (av.mean_delay, av_sql.MEAN_DELAY),
