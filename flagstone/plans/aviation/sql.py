@@ -325,15 +325,15 @@ WITH roles AS (
   UNION ALL SELECT 'dest', faa FROM airports
 ), dim_keys AS (
   SELECT role, key, count(*) AS n FROM dims WHERE key IS NOT NULL AND key <> '' GROUP BY role, key
-), judged AS (
+), classified AS (
   SELECT r.role, r.key, (r.key IS NULL OR r.key = '') AS missing,
          (r.key IS NOT NULL AND r.key <> '' AND d.key IS NULL) AS unmatched
   FROM roles r LEFT JOIN dim_keys d ON r.role = d.role AND r.key = d.key
 ), names AS (SELECT * FROM (VALUES ('plane'), ('origin'), ('dest')) AS t(role))
 SELECT n.role,
-  (SELECT count(*) FROM judged j WHERE j.role = n.role AND j.missing) AS missing_key,
-  (SELECT count(*) FROM judged j WHERE j.role = n.role AND j.unmatched) AS unmatched_rows,
-  (SELECT count(DISTINCT key) FROM judged j WHERE j.role = n.role AND j.unmatched) AS unmatched_keys,
+  (SELECT count(*) FROM classified j WHERE j.role = n.role AND j.missing) AS missing_key,
+  (SELECT count(*) FROM classified j WHERE j.role = n.role AND j.unmatched) AS unmatched_rows,
+  (SELECT count(DISTINCT key) FROM classified j WHERE j.role = n.role AND j.unmatched) AS unmatched_keys,
   (SELECT count(*) FROM dim_keys d WHERE d.role = n.role AND d.n > 1) AS repeated_dim_keys
 FROM names n
 """
