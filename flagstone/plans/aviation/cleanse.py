@@ -41,18 +41,17 @@ PLANE_TYPE_LABELS = {
     "Fixed wing single engine": "SINGLE_ENG",
     "Rotorcraft": "ROTORCRAFT",
 }
-# Manufacturer aliases: (exact name or pattern, canonical name), first match wins.
-MANUFACTURER_EXACT = [
-    ("AIRBUS INDUSTRIE", "AIRBUS"),
-    ("BOMBARDIER INC", "BOMBARDIER"),
-    (None, "MCDONNELL DOUGLAS"),
-    ("CIRRUS DESIGN CORP", "CIRRUS"),
-    ("BARKER JACK L", "BARKER JACK"),
-    (None, "ROBINSON HELICOPTER"),
-    ("GULFSTREAM AEROSPACE", "GULFSTREAM"),
+# Manufacturer aliases, first match wins: (how to match, text, canonical name).
+# "exact" compares the whole name; "pattern" is an unanchored regular expression.
+MANUFACTURER_ALIASES = [
+    ("exact", "AIRBUS INDUSTRIE", "AIRBUS"),
+    ("exact", "BOMBARDIER INC", "BOMBARDIER"),
+    ("pattern", "MCDONNELL DOUGLAS...", "MCDONNELL DOUGLAS"),
+    ("exact", "CIRRUS DESIGN CORP", "CIRRUS"),
+    ("exact", "BARKER JACK L", "BARKER JACK"),
+    ("pattern", "ROBINSON HELICOPT...", "ROBINSON HELICOPTER"),
+    ("exact", "GULFSTREAM AEROSPACE", "GULFSTREAM"),
 ]
-# Unanchored patterns for the two makers written with varying suffixes.
-MANUFACTURER_PATTERNS = {"MCDONNELL DOUGLAS": "MCDONNELL DOUGLAS...", "ROBINSON HELICOPTER": "ROBINSON HELICOPT..."}
 # Engine kinds kept as the upper-cased second hyphen part of the engine name.
 ENGINE_KINDS = ["jet", "fan", "prop", "shaft"]
 # Year given to planes recorded with year 0.
@@ -109,12 +108,9 @@ def type_planes(raw: DataFrame) -> DataFrame:
 
 
 def _manufacturer(c: Column) -> Column:
-    checks = []
-    for exact, canonical in MANUFACTURER_EXACT:
-        test = c == F.lit(exact) if exact is not None else c.rlike(MANUFACTURER_PATTERNS[canonical])
-        checks.append((canonical, test))
     expr = None
-    for canonical, test in checks:
+    for how, text, canonical in MANUFACTURER_ALIASES:
+        test = c == F.lit(text) if how == "exact" else c.rlike(text)
         expr = F.when(test, F.lit(canonical)) if expr is None else expr.when(test, F.lit(canonical))
     return expr.otherwise(c)
 
