@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flagstone.functions.clock import CLOCK_DIGITS, clock_minutes, format_clock, month_day_time_code
 from flagstone.functions.rules import first_match
 from flagstone.functions.text import contains_any, empty_as_null, integer, number
-from flagstone.operators.joins import BROADCAST_MAX_ROWS, attach_group_stat
+from flagstone.operators.joins import BROADCAST_MAX_ROWS, attach_group_stat, bounded_broadcast
+from flagstone.sources.tables import spread
 from flagstone.plans.aviation.schemas import AIRPORTS_COLUMNS, FLIGHT_TEXT_COLUMNS, FLIGHTS_COLUMNS, PLANES_COLUMNS
 
 # Airport type by substrings of the name, first match wins.
@@ -156,6 +157,21 @@ def type_flights(raw: DataFrame) -> DataFrame:
     ])
 
 
+def route_air_time(typed_flights: DataFrame, max_routes: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mean air time per (origin, dest) with both keys known, ready to join back.
+
+    Aggregated with partial aggregation, materialised, and marked for
+    broadcast when the number of routes is within ``max_routes``.
+    """
+    routes = (
+        typed_flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+        .groupBy("origin", "dest")
+        .agg(F.avg("air_time").alias("__route_air_time"))
+        .select(F.col("origin").alias("__r_origin"), F.col("dest").alias("__r_dest"), "__route_air_time")
+    )
+    return bounded_broadcast(routes, max_routes, materialise=True)
+
+
 def season(ts: Column) -> Column:
     code = month_day_time_code(ts)
     checks, start = [], None
@@ -165,13 +181,18 @@ def season(ts: Column) -> Column:
     return first_match(checks, "WINTER")
 
 
-def cleanse_flights(raw: DataFrame, max_routes: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def cleanse_flights(raw: DataFrame, max_routes: int = BROADCAST_MAX_ROWS, spread_rows: bool = False) -> DataFrame:
     """Typed flights with clock, delay and air-time repairs and four classes.
 
     Air time is filled from the larger of a distance projection and the
-    route's mean air time (taken before filling); repeats are kept.
+    route's mean air time (taken before filling); repeats are kept. With
+    ``spread_rows`` the row-wise repairs run on the input spread over all
+    cores (see ``sources.tables.spread``); the route means, which read three
+    columns, are aggregated from the input as it is.
     """
-    df = type_flights(raw.select(FLIGHTS_COLUMNS))
+    typed = type_flights(raw.select(FLIGHTS_COLUMNS))
+    routes = route_air_time(typed, max_routes)
+    df = type_flights(spread(raw.select(FLIGHTS_COLUMNS))) if spread_rows else typed
     df = df.withColumns({"hour": F.coalesce("hour", F.lit(0)), "minute": F.coalesce("minute", F.lit(0))})
     df = df.withColumn("hour", F.when(F.col("hour") == 24, F.lit(0)).otherwise(F.col("hour")))
     df = df.withColumn("dep_datetime", F.try_make_timestamp_ntz("year", "month", "day", "hour", "minute", F.lit(0)))
@@ -185,8 +206,9 @@ def cleanse_flights(raw: DataFrame, max_routes: int = BROADCAST_MAX_ROWS) -> Dat
     df = df.withColumns({"dep_delay": F.coalesce("dep_delay", F.lit(0)), "arr_delay": F.coalesce("arr_delay", F.lit(0))})
     # trunc(0.1 x distance + 20) in exact integer arithmetic.
     df = df.withColumn("air_time_projected", ((F.col("distance") + 200) / 10).cast("int"))
-    df = attach_group_stat(df, ["origin", "dest"], {"__route_air_time": F.avg("air_time")}, max_routes)
-    df = df.withColumn("air_time_expected", F.col("__route_air_time").cast("int")).drop("__route_air_time")
+    df = df.join(routes, (df["origin"] == routes["__r_origin"]) & (df["dest"] == routes["__r_dest"]), "left")
+    df = df.withColumn("air_time_expected", F.col("__route_air_time").cast("int")).drop(
+        "__route_air_time", "__r_origin", "__r_dest")
     df = df.withColumn("air_time", F.coalesce("air_time", F.greatest("air_time_projected", "air_time_expected")))
     df = df.withColumn(
         "arr_time",

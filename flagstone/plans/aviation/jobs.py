@@ -110,7 +110,7 @@ def planes_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True, a
 def flights_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
     """Cleanse the raw flights and store the result."""
     return stored(spark, stage_path(spark, tables_dir, "flights_clean"),
-                  lambda: cleanse_flights(raw_flights(spark, tables_dir)), rebuild)
+                  lambda: cleanse_flights(raw_table(spark, tables_dir, "flights"), spread_rows=True), rebuild)
 
 
 def flight_star(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
