@@ -35,7 +35,7 @@ def _run(spark: SparkSession, tables_dir: str, suite: str, reports: list[tuple[s
     summary = []
     for name, make in reports:
         path = stage_path(spark, tables_dir, f"reports/{suite}/{name}")
-        write_table(make(), path)
+        write_table(make(), path, replace=True)
         summary.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 

@@ -7,9 +7,9 @@ Spark application and per input location: reports of one application share
 the stages it built, and a new application never picks up tables written
 by an earlier one.
 
-Writes replace earlier output. Spark commits a Parquet write as one job, so
-a stopped run leaves no committed partial table, and rerunning it leaves
-exactly one complete output.
+Stage writes replace earlier output of the same application. Spark commits
+a Parquet write as one job, so a stopped run leaves no committed partial
+table, and rerunning it leaves exactly one complete output.
 """
 
 from __future__ import annotations
@@ -60,15 +60,23 @@ def stage_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{stage_root(spark, tables_dir)}/{name}"
 
 
-def write_table(df: DataFrame, path: str, files: int | None = None, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing earlier output.
+def write_table(
+    df: DataFrame,
+    path: str,
+    files: int | None = None,
+    partition_by: list[str] | None = None,
+    replace: bool = False,
+) -> None:
+    """Write ``df`` as Parquet at ``path``.
 
-    ``files`` coalesces the output to that many files (the default keeps the
-    parallel write: one file per task).
+    An existing table at ``path`` is an error unless ``replace`` is set; the
+    stage store sets it for its own outputs, which live under a folder of the
+    current application. ``files`` coalesces the output to that many files
+    (the default keeps the parallel write: one file per task).
     """
     if files is not None:
         df = df.coalesce(files)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -101,5 +109,5 @@ def stored(spark: SparkSession, path: str, build, rebuild: bool = False) -> Data
     """
     with _lock_for(path):
         if rebuild or not is_complete(spark, path):
-            write_table(build(), path)
+            write_table(build(), path, replace=True)
         return spark.read.parquet(path)

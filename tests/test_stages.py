@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from flagstone.plans.aviation import jobs as av
 from flagstone.plans.aviation.quality import flag_flights
-from flagstone.sources.store import write_table
+from flagstone.sources.store import stored, write_table
 from flagstone.streaming.flights_quality import run_flights_quality_stream
 
 
@@ -20,9 +21,19 @@ def test_rewrite_leaves_one_complete_output(spark, scratch):
     path = f"{scratch}/table"
     df = spark.range(0, 100)
     write_table(df, path)
-    write_table(df, path)
+    write_table(df, path, replace=True)
     assert spark.read.parquet(path).count() == 100
     assert os.path.exists(f"{path}/_SUCCESS")
+    with pytest.raises(Exception):
+        write_table(df, path)
+
+
+def test_interrupted_stage_is_rebuilt(spark, scratch):
+    path = f"{scratch}/stage"
+    os.makedirs(f"{path}/_temporary")
+    # A folder without a commit marker, as a stopped write leaves it.
+    open(f"{path}/part-00000-partial.parquet", "w").close()
+    assert stored(spark, path, lambda: spark.range(0, 7)).count() == 7
 
 
 def test_stream_survives_restart_without_loss_or_repeats(spark, sf001, scratch):
