@@ -69,3 +69,28 @@ def test_reports_prune_columns_and_stay_in_the_jvm(spark, sf001):
 def test_no_python_in_any_rule_set(spark, sf001):
     plan = _plan(av.flights_quality_audit(spark, sf001, rebuild=False))
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
+
+
+def test_reports_aggregate_before_every_shuffle(spark, sf001):
+    from flagstone.plans.census import jobs as census
+    from flagstone.plans.retail import jobs as retail
+
+    for df in [av.destinations(spark, sf001), av.delay_by_region_year(spark, sf001), census.income_by_sex(spark, sf001),
+               retail.top_country(spark, sf001), av.issue_families(spark, sf001)]:
+        plan = _plan(df)
+        lines = plan.splitlines()
+        # Shuffles planned for a grouping (not the spreading of a few-partition scan).
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "ENSURE_REQUIREMENTS" in line]
+        assert exchanges
+        for i in exchanges:
+            assert "partial_" in lines[i + 1], plan
+
+
+def test_star_does_not_shuffle_the_flights(spark, sf001):
+    from flagstone.plans.aviation.star import build_star
+
+    star = build_star(av.flights_cleanse(spark, sf001, rebuild=False), av.planes_cleanse(spark, sf001, rebuild=False),
+                      av.airports_cleanse(spark, sf001, rebuild=False))
+    plan = _plan(star)
+    assert plan.count("BroadcastHashJoin") == 3
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
