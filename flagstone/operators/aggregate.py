@@ -18,14 +18,14 @@ def share(df: DataFrame, key: str | list[str], scale: int = 2) -> DataFrame:
     """Rows per key value (NULL is a group) and their share of all rows.
 
     Returns the key columns, ``count`` and ``share`` = count / total rounded
-    half up. The total is summed over the grouped rows, not the input, in a
-    window over all groups: meant for keys with a bounded number of values
-    (sex, marital status, a label), whose grouped rows fit one task.
+    half up. The total is counted first, as one number (a plain count of a
+    Parquet scan is answered from the file footers), so no task ever has to
+    see every group, however many values the key has.
     """
     keys = [key] if isinstance(key, str) else key
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return counted.withColumn("share", F.round(F.col("count") / total, scale))
+    total = df.count()
+    return counted.withColumn("share", F.round(F.col("count") / F.lit(total), scale))
 
 
 def _order_struct(measure: Column, tie_keys: list[str], descending: bool) -> Column:
