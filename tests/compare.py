@@ -15,7 +15,8 @@ def _norm(v):
             return ("nan",)
         return float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return float(v) if v == v.to_integral_value() or True else v
+        # Both engines give exact decimals; compare them as numbers whatever their scale.
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
