@@ -3,8 +3,8 @@
 Each suite persists its shared input once (the flight star, the cleansed
 lines, the recoded census, the typed communities), then runs every report
 against that stored table and writes each result as Parquet under
-``reports/<name>`` in the stage store. It returns one row per report:
-``report string, rows bigint, path string``.
+``reports/<suite>/<report>`` in the stage store (``stage_path``). It returns
+one row per report: ``report string, rows bigint, columns int``.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from flagstone.plans.retail.lines import retail_rules, typed_lines
 from flagstone.plans.shape import table_shapes
 from flagstone.sources.store import stage_path, stored, write_table
 
-SUMMARY_SCHEMA = "report string, rows bigint, path string"
+SUMMARY_SCHEMA = "report string, rows bigint, columns int"
 
 
 def _run(spark: SparkSession, tables_dir: str, suite: str, reports: list[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
@@ -36,7 +36,8 @@ def _run(spark: SparkSession, tables_dir: str, suite: str, reports: list[tuple[s
     for name, make in reports:
         path = stage_path(spark, tables_dir, f"reports/{suite}/{name}")
         write_table(make(), path, replace=True)
-        summary.append((name, spark.read.parquet(path).count(), path))
+        written = spark.read.parquet(path)
+        summary.append((name, written.count(), len(written.columns)))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
