@@ -93,6 +93,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 _locks: dict[str, threading.RLock] = {}
 _locks_guard = threading.Lock()
+# Stage outputs already read in this application, by path.
+_read: dict[str, DataFrame] = {}
 
 
 def _lock_for(path: str) -> threading.RLock:
@@ -105,9 +107,14 @@ def stored(spark: SparkSession, path: str, build, rebuild: bool = False) -> Data
 
     ``build`` returns the DataFrame to persist; it runs when the output is
     absent or incomplete, or when ``rebuild`` is set. Callers on several
-    threads of one application build a given output one at a time.
+    threads of one application build a given output one at a time. Stage
+    paths belong to the current application and only it writes them, so the
+    table read after a build is reused until the next rebuild.
     """
     with _lock_for(path):
+        if not rebuild and path in _read:
+            return _read[path]
         if rebuild or not is_complete(spark, path):
             write_table(build(), path, replace=True)
-        return spark.read.parquet(path)
+        _read[path] = spark.read.parquet(path)
+        return _read[path]
