@@ -6,7 +6,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from flagstone.functions.clock import clock_minutes, format_clock
 from flagstone.functions.text import decimal_comma, integer, is_blank, number
