@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagstone.sources.store import ensure_checkpoint_dir
+from flagstone.sources.store import ensure_checkpoint_dir, hold_until_written
 
 # Largest dimension, in rows, that is sent to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -25,12 +25,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materia
     With ``materialise`` the frame is persisted before it is counted, so the
     count and the later join use the same computed rows instead of running
     the aggregate twice; a block lost with an executor is recomputed from
-    its (short) lineage. Above the limit the frame is checkpointed to the
+    its (short) lineage. Inside a stage build the frame is released once the
+    stage is written. Above the limit the frame is checkpointed to the
     shared checkpoint folder instead, and Spark plans a sort-merge join.
     """
     if not materialise:
         return F.broadcast(df) if df.count() <= max_rows else df
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = hold_until_written(df.persist(StorageLevel.MEMORY_AND_DISK))
     if kept.count() <= max_rows:
         return F.broadcast(kept)
     ensure_checkpoint_dir(df.sparkSession)

@@ -91,6 +91,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return False
 
 
+_held = threading.local()
+
+
+def hold_until_written(df: DataFrame) -> DataFrame:
+    """Register a persisted helper frame to release once the stage being built is written.
+
+    Outside a stage build the frame stays persisted; its owner releases it.
+    """
+    frames = getattr(_held, "frames", None)
+    if frames is not None:
+        frames.append(df)
+    return df
+
+
 _locks: dict[str, threading.RLock] = {}
 _locks_guard = threading.Lock()
 # Stage outputs already read in this application, by path.
@@ -109,12 +123,20 @@ def stored(spark: SparkSession, path: str, build, rebuild: bool = False) -> Data
     absent or incomplete, or when ``rebuild`` is set. Callers on several
     threads of one application build a given output one at a time. Stage
     paths belong to the current application and only it writes them, so the
-    table read after a build is reused until the next rebuild.
+    table read after a build is reused until the next rebuild. Helper frames
+    persisted while building (group statistics) are released after the write.
     """
     with _lock_for(path):
         if not rebuild and path in _read:
             return _read[path]
         if rebuild or not is_complete(spark, path):
-            write_table(build(), path, replace=True)
+            outer = getattr(_held, "frames", None)
+            _held.frames = []
+            try:
+                write_table(build(), path, replace=True)
+            finally:
+                for frame in _held.frames:
+                    frame.unpersist()
+                _held.frames = outer
         _read[path] = spark.read.parquet(path)
         return _read[path]

@@ -71,3 +71,22 @@ def test_spread_leaves_many_partition_inputs_alone(spark):
     narrow = spark.range(0, 1000).coalesce(1)
     assert spread(narrow, 8).rdd.getNumPartitions() == 8
     assert sorted(r[0] for r in spread(narrow, 8).collect()) == list(range(1000))
+
+
+def test_stage_build_releases_helper_frames(spark, scratch):
+    from pyspark import StorageLevel
+
+    from flagstone.sources.store import hold_until_written
+
+    helper = spark.range(0, 10).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def build():
+        hold_until_written(helper)
+        helper.count()
+        return spark.range(0, 3)
+
+    assert stored(spark, f"{scratch}/with_helper", build).count() == 3
+    assert helper.storageLevel == StorageLevel.NONE
+    outside = hold_until_written(spark.range(0, 5).persist(StorageLevel.MEMORY_AND_DISK))
+    assert outside.storageLevel != StorageLevel.NONE
+    outside.unpersist()
