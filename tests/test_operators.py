@@ -70,3 +70,22 @@ def test_group_stat_null_keys_get_null(spark):
     out = attach_group_stat(df, ["k"], {"m": F.avg("v")})
     got = sorted((r["k"] or "-", r["m"]) for r in out.collect())
     assert got == [("-", None), ("a", 2.0), ("a", 2.0), ("b", None)]
+
+
+def test_hot_key_results_match_brute_force(spark):
+    # A third of the rows share one key; results must equal a plain-Python count.
+    n = 6000
+    df = spark.range(0, n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("k"),
+        (F.col("id") % 5).cast("string").alias("v"),
+    )
+    rows = [(r["k"], r["v"]) for r in df.collect()]
+    counts: dict[str, dict[str, int]] = {}
+    for k, v in rows:
+        counts.setdefault(k, {}).setdefault(v, 0)
+        counts[k][v] += 1
+    expected = {k: min(vs.items(), key=lambda kv: (-kv[1], kv[0])) for k, vs in counts.items()}
+    got = {r["k"]: (r["v"], r["count"]) for r in commonest_per_group(df.repartition(13), ["k"], ["v"]).collect()}
+    assert got == expected
+    shares = {r["k"]: r["count"] for r in share(df, "k").collect()}
+    assert shares["hot"] == n // 3 and sum(shares.values()) == n
