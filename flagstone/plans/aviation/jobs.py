@@ -3,7 +3,9 @@
 Each job takes the Spark session and the folder holding the raw tables.
 Stage outputs (flagged tables, cleansed tables, the star) are written to the
 stage store and read back by later stages, so a report never recomputes the
-cleansing and the star is built once for all reports.
+cleansing and the star is built once for all reports. Each report job runs
+the report of the same name in ``reports`` over the stored star (or, for the
+issue reports, over the flag star built from the stored audits).
 """
 
 from __future__ import annotations

@@ -1,4 +1,8 @@
-"""Census jobs over a folder holding the ``census`` table."""
+"""Census jobs over a folder holding the ``census`` table.
+
+Each report job runs the question of the same name in ``reports`` over the
+recoded census, computed lazily from the typed table in one scan.
+"""
 
 from __future__ import annotations
 

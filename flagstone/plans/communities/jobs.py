@@ -1,4 +1,8 @@
-"""Community jobs over a folder holding the ``communities`` table."""
+"""Community jobs over a folder holding the ``communities`` table.
+
+Each report job types only the columns its report reads and runs the report
+of the same name in ``reports``.
+"""
 
 from __future__ import annotations
 

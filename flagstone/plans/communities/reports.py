@@ -26,6 +26,7 @@ RACE_SHARES = ["racepctblack", "racePctWhite", "racePctAsian", "racePctHisp"]
 
 
 def type_communities(raw: DataFrame) -> DataFrame:
+    """Type the raw text table by name; non-numbers become NULL."""
     return raw.select([
         integer(c).alias(c) if c in INTEGER_COLUMNS
         else F.col(c) if c in TEXT_COLUMNS
@@ -43,22 +44,27 @@ def rank_by(communities: DataFrame, measure: str, name: str) -> DataFrame:
 
 
 def police_budget(c: DataFrame) -> DataFrame:
+    """Communities ranked by total police operating budget."""
     return rank_by(c, "PolicOperBudg", "police_budget")
 
 
 def violent_crime(c: DataFrame) -> DataFrame:
+    """Communities ranked by total violent crimes per population."""
     return rank_by(c, "ViolentCrimesPerPop", "violent_crimes")
 
 
 def population(c: DataFrame) -> DataFrame:
+    """Communities ranked by total population."""
     return rank_by(c, "population", "population")
 
 
 def black_share(c: DataFrame) -> DataFrame:
+    """Communities ranked by total share of black residents."""
     return rank_by(c, "racepctblack", "black_share")
 
 
 def wage_share(c: DataFrame) -> DataFrame:
+    """Communities ranked by total share of households with wage income."""
     return rank_by(c, "pctWWage", "wage_share")
 
 
@@ -71,26 +77,32 @@ def youngest(c: DataFrame) -> DataFrame:
 
 
 def correlation(c: DataFrame, x: str, y: str) -> DataFrame:
+    """Pearson correlation of ``x`` and ``y``, rounded to two places, as one row."""
     return c.agg(pearson(x, y, 2).alias("corr"))
 
 
 def corr_budget_crime(c: DataFrame) -> DataFrame:
+    """Correlation of police budget and violent crime."""
     return correlation(c, "PolicOperBudg", "ViolentCrimesPerPop")
 
 
 def corr_white_police_budget(c: DataFrame) -> DataFrame:
+    """Correlation of the share of white police officers and police budget."""
     return correlation(c, "PctPolicWhite", "PolicOperBudg")
 
 
 def corr_population_budget(c: DataFrame) -> DataFrame:
+    """Correlation of population and police budget."""
     return correlation(c, "population", "PolicOperBudg")
 
 
 def corr_population_crime(c: DataFrame) -> DataFrame:
+    """Correlation of population and violent crime."""
     return correlation(c, "population", "ViolentCrimesPerPop")
 
 
 def corr_income_crime(c: DataFrame) -> DataFrame:
+    """Correlation of median income and violent crime."""
     return correlation(c, "medIncome", "ViolentCrimesPerPop")
 
 

@@ -1,4 +1,8 @@
-"""Retail jobs over a folder holding the ``invoice_lines`` table."""
+"""Retail jobs over a folder holding the ``invoice_lines`` table.
+
+Each report job runs the report of the same name in ``reports`` over the raw
+lines with their typed price, quantity and date (``lines``).
+"""
 
 from __future__ import annotations
 
