@@ -3,7 +3,9 @@
 Each job takes the Spark session and the folder holding the raw tables.
 Stage outputs (flagged tables, cleansed tables, the star) are written to the
 stage store and read back by later stages, so a report never recomputes the
-cleansing and the star is built once for all reports. Each report job runs
+cleansing and the star is built once for all reports. A stage is built once
+per application; ``rebuild=True`` replaces it (a frame read from the old
+output before that should not be used afterwards). Each report job runs
 the report of the same name in ``reports`` over the stored star (or, for the
 issue reports, over the flag star built from the stored audits).
 """
@@ -42,19 +44,19 @@ def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- quality audit -------------------------------------------------------
 
-def airports_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
+def airports_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Flag the raw airports and store the flagged table."""
     return stored(spark, stage_path(spark, tables_dir, "airports_flagged"),
                   lambda: flag_airports(raw_table(spark, tables_dir, "airports")), rebuild)
 
 
-def planes_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
+def planes_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Flag the raw planes and store the flagged table."""
     return stored(spark, stage_path(spark, tables_dir, "planes_flagged"),
                   lambda: flag_planes(raw_table(spark, tables_dir, "planes")), rebuild)
 
 
-def flights_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
+def flights_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Flag the raw flights with the eleven time and route flags and store them."""
     return stored(spark, stage_path(spark, tables_dir, "flights_flagged"),
                   lambda: flag_flights(raw_flights(spark, tables_dir)), rebuild)
@@ -97,19 +99,20 @@ def interval_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- cleansing and the star ----------------------------------------------
 
-def airports_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
+def airports_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Cleanse the raw airports and store the result."""
     return stored(spark, stage_path(spark, tables_dir, "airports_clean"),
                   lambda: cleanse_airports(raw_table(spark, tables_dir, "airports")), rebuild)
 
 
-def planes_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True, as_of_year: int | None = None) -> DataFrame:
-    """Cleanse the raw planes and store the result."""
-    return stored(spark, stage_path(spark, tables_dir, "planes_clean"),
+def planes_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False, as_of_year: int | None = None) -> DataFrame:
+    """Cleanse the raw planes and store the result (ages against ``as_of_year``, default this year)."""
+    name = "planes_clean" if as_of_year is None else f"planes_clean_as_of_{as_of_year}"
+    return stored(spark, stage_path(spark, tables_dir, name),
                   lambda: cleanse_planes(raw_table(spark, tables_dir, "planes"), as_of_year), rebuild)
 
 
-def flights_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
+def flights_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Cleanse the raw flights and store the result."""
     return stored(spark, stage_path(spark, tables_dir, "flights_clean"),
                   lambda: cleanse_flights(raw_table(spark, tables_dir, "flights"), spread_rows=True), rebuild)
@@ -127,8 +130,8 @@ def flight_star(spark: SparkSession, tables_dir: str, rebuild: bool = False) ->
 
 
 def flight_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the flight star once for all flight reports; logs its shape."""
-    star = flight_star(spark, tables_dir, rebuild=True)
+    """Build and store the flight star once for all flight reports (if not yet built); logs its shape."""
+    star = flight_star(spark, tables_dir)
     log.info("flight star: %d rows, %d columns", star.count(), len(star.columns))
     return star
 

@@ -24,7 +24,7 @@ def census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse_census(typed_census(spark, tables_dir))
 
 
-def census_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
+def census_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Recode the census and store the result."""
     return stored(spark, stage_path(spark, tables_dir, "census_clean"), lambda: census(spark, tables_dir), rebuild)
 

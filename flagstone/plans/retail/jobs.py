@@ -25,7 +25,7 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_lines(spread(raw_lines(spark, tables_dir)))
 
 
-def flagged_lines(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
+def flagged_lines(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Raw lines with the six rule flags, stored for later stages."""
     return stored(spark, stage_path(spark, tables_dir, "invoice_lines_flagged"),
                   lambda: apply_rules(raw_lines(spark, tables_dir), retail_rules()), rebuild)
@@ -41,7 +41,7 @@ def retail_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return null_profile(raw_lines(spark, tables_dir))
 
 
-def retail_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = True) -> DataFrame:
+def retail_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Typed, filled lines with sale value, stored."""
     return stored(spark, stage_path(spark, tables_dir, "invoice_lines_clean"),
                   lambda: cleanse_lines(spread(raw_lines(spark, tables_dir))), rebuild)

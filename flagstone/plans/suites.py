@@ -1,7 +1,8 @@
 """Entry points that run a dataset's whole chain of stages and reports in sequence.
 
-Each suite persists its shared input once (the flight star, the cleansed
-lines, the recoded census, the typed communities), then runs every report
+Each suite persists its shared input once per application (the flight
+star, the cleansed lines, the recoded census, the typed communities; an
+input already built by an earlier job is reused), then runs every report
 against that stored table and writes each result as Parquet under
 ``reports/<suite>/<report>`` in the stage store (``stage_path``). It returns
 one row per report: ``report string, rows bigint, columns int``.
@@ -51,7 +52,7 @@ def flight_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     aviation.flights_cleanse(spark, tables_dir)
     aviation.planes_cleanse(spark, tables_dir)
     aviation.airports_cleanse(spark, tables_dir)
-    star = aviation.flight_star(spark, tables_dir, rebuild=True)
+    star = aviation.flight_star(spark, tables_dir)
     qstar = build_quality_star(*flagged)
     raw = [aviation.raw_table(spark, tables_dir, t) for t in ("flights", "planes", "airports")]
     reports: list[tuple[str, Callable[[], DataFrame]]] = [
@@ -80,7 +81,7 @@ def retail_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged = retail_jobs.flagged_lines(spark, tables_dir)
     retail_jobs.retail_cleanse(spark, tables_dir)
     # The typed lines are persisted once and every sales report reads them.
-    lines = stored(spark, stage_path(spark, tables_dir, "invoice_lines_typed"), lambda: typed_lines(raw), True)
+    lines = stored(spark, stage_path(spark, tables_dir, "invoice_lines_typed"), lambda: typed_lines(raw))
     reports: list[tuple[str, Callable[[], DataFrame]]] = [
         ("shape", lambda: table_shapes(spark, tables_dir, ["invoice_lines"])),
         ("null_profile", lambda: null_profile(raw)),
@@ -112,7 +113,7 @@ def crime_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentinel profile of the raw communities, then the twelve community reports."""
     raw = community_jobs.raw_communities(spark, tables_dir)
     typed = stored(spark, stage_path(spark, tables_dir, "communities_typed"),
-                   lambda: community_reports.type_communities(raw), True)
+                   lambda: community_reports.type_communities(raw))
     reports: list[tuple[str, Callable[[], DataFrame]]] = [
         ("sentinel_profile", lambda: sentinel_profile(raw, community_jobs.SENTINEL)),
     ]

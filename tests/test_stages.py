@@ -94,3 +94,12 @@ def test_star_does_not_shuffle_the_flights(spark, sf001):
     plan = _plan(star)
     assert plan.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_frames_stay_valid_when_jobs_are_called_again(spark, sf001):
+    report = av.mean_delay_by_region(spark, sf001)
+    flagged = av.missing_issues(spark, sf001)
+    av.flight_star_build(spark, sf001)
+    av.flights_cleanse(spark, sf001)
+    av.flights_quality_audit(spark, sf001)
+    assert report.count() > 0 and flagged.count() > 0
