@@ -103,3 +103,17 @@ def test_frames_stay_valid_when_jobs_are_called_again(spark, sf001):
     av.flights_cleanse(spark, sf001)
     av.flights_quality_audit(spark, sf001)
     assert report.count() > 0 and flagged.count() > 0
+
+
+def test_longest_at_airport_keeps_every_flight(spark, sf001):
+    from flagstone.plans.aviation import reports
+
+    star = av.flight_star(spark, sf001)
+    hub = star.groupBy("air_faa").count().where(F.col("air_faa").isNotNull()).orderBy(F.col("count").desc()).first()["air_faa"]
+    rows = reports.longest_at_airport(star, hub).collect()
+    expected = sorted(
+        ((r["air_faa"], r["air2_faa"], r["fl_distance"]) for r in star.select("air_faa", "air2_faa", "fl_distance").collect()
+         if hub in (r["air_faa"], r["air2_faa"])),
+        key=lambda t: (t[2] is None, -(t[2] or 0), t[0] is None, t[0] or "", t[1] is None, t[1] or ""),
+    )
+    assert [tuple(r) for r in rows] == expected
