@@ -17,7 +17,3 @@ def exact_sum_round(c: str | Column, scale: int = 2) -> Column:
     independent of partitioning; the rounded result is returned as a double.
     """
     return F.round(F.sum(as_col(c).cast("decimal(30,10)")), scale).cast("double")
-
-
-def round_half_up(c: str | Column, scale: int = 2) -> Column:
-    return F.round(as_col(c), scale)

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 # Whole value made of ASCII letters (the empty string included).
 LETTERS = r"^[a-zA-Z]*$"
-# A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # A decimal number without exponent, as money is written.
 PLAIN_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
-# A decimal number as above, or infinity written out (range checks treat it as a number).
+# A decimal number (optional sign, digits with an optional fraction, optional exponent),
+# or infinity written out, which range checks treat as a number.
 NUMBER = r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
 # An integer: optional sign and digits.
 INTEGER = r"^\s*[+-]?\d+\s*$"
