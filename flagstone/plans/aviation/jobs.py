@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 
 
 def raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The raw table ``name`` with every column read as text."""
     return scan_text_table(spark, table_path(tables_dir, name))
 
 

@@ -17,6 +17,7 @@ SENTINEL = "?"
 
 
 def raw_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw communities with every column read as text, so the sentinel stays visible."""
     return scan_text_table(spark, table_path(tables_dir, "communities"))
 
 

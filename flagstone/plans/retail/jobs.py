@@ -17,6 +17,7 @@ from flagstone.sources.tables import scan_text_table, spread, table_path
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw invoice lines with every column read as text."""
     return scan_text_table(spark, table_path(tables_dir, "invoice_lines")).select(LINE_COLUMNS)
 
 
