@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import byte_bpe, packing, wavelet
+from flagstone.llm import byte_bpe, fingerprints, packing, quality_rules, wavelet
 from flagstone.llm.arrow import documents
 from flagstone.sources.store import workspace
 
@@ -61,3 +61,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of at most 2048."""
     docs = documents(spark, tables_dir, "doc_id", "text")
     return packing.packed_documents(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules.judge(documents(spark, tables_dir, "doc_id", "text"), ["doc_id"])
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document, of its edited text, and how alike they are."""
+    return fingerprints.edited_likeness(documents(spark, tables_dir, "doc_id", "text"))
