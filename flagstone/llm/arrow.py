@@ -38,3 +38,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def text_or_empty(name: str = "text"):
     return F.coalesce(F.col(name), F.lit("")).alias(name)
+
+
+def text_udf(work: Callable[[pa.Array], pa.Array], kind: str):
+    """A column function of a text column that runs `work` on blocks with a bounded amount of text."""
+
+    @F.arrow_udf(returnType=kind)
+    def run(text: pa.Array) -> pa.Array:
+        done = [work(block.column(0)) for block in pieces.blocks(pa.RecordBatch.from_arrays([text], ["text"]))]
+        return pa.concat_arrays(done) if done else work(text)
+
+    return run

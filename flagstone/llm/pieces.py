@@ -25,10 +25,11 @@ MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 def character_classes() -> np.ndarray:
     """Class of every code point: white space, letter, number or other."""
     classes = np.full(0x110000, OTHER, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for run in regex.finditer(pattern, every):
-            classes[[ord(c) for c in run[0]]] = kind
+    for first, last in ((0, 0xD800), (0xE000, 0x110000)):  # surrogates are other
+        every = "".join(map(chr, range(first, last)))
+        for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+            for run in regex.finditer(pattern, every):
+                classes[first + run.start() : first + run.end()] = kind
     return classes
 
 

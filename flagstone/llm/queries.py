@@ -12,14 +12,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import byte_bpe, fingerprints, packing, quality_rules, wavelet
+from flagstone.llm import byte_bpe, fingerprints, language_crf, near_duplicates, packing, quality_model, quality_rules, wavelet
 from flagstone.llm.arrow import documents
 from flagstone.sources.store import workspace
+from flagstone.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
+GOOD_ENOUGH = 0.3
+
+
+def fold(count: int) -> Column:
+    """The fold of a document, 0 to count - 1, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
 
 
 def vocabulary(name: str) -> str:
@@ -71,3 +78,24 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document, of its edited text, and how alike they are."""
     return fingerprints.edited_likeness(documents(spark, tables_dir, "doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside fold 0 of 5."""
+    docs = quality_model.measured(documents(spark, tables_dir, "doc_id", "text"))
+    labelled = quality_model.with_labels(docs.where(fold(5) != 0), spark.read.parquet(table_path(tables_dir, "labels")), "quality")
+    scored = docs.withColumn("score", quality_model.score_statistics(quality_model.fit(labelled), F.col("statistics")))
+    return scored.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the texts and languages outside fold 1 of 3."""
+    docs = documents(spark, tables_dir, "doc_id", "text", "lang")
+    tagger = language_crf.fit_on(docs.where(fold(3) != 1))
+    found = docs.select("doc_id", language_crf.detect(tagger, F.col("text")).alias("found"))
+    return found.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "found.lang_pred", "found.score")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near-duplicates."""
+    return near_duplicates.classes(documents(spark, tables_dir, "doc_id", "text"))
