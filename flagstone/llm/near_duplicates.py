@@ -6,9 +6,9 @@ from low ranks up, only as far as a text of that total weight needs. Each dart
 hits one coordinate of the signature, and the lowest-ranked dart of a coordinate
 is kept. Two texts agree in a coordinate with a probability of their weighted
 Jaccard similarity. Texts that agree in all coordinates of a band are compared
-exactly with the most central text of that band's group, so the work grows with
-the number of texts and not with the square of a group. Links of at least the
-wanted similarity join texts into classes.
+exactly with the most central texts of that band's group, so the work grows with
+the number of texts and not with the square of a group; small groups are compared
+in full. Links of at least the wanted similarity join texts into classes.
 
 Texts of one to four words have themselves as their only shingle. Null or blank
 texts are alike to nothing. Texts with the same shingles are one before any
@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagstone.llm import pieces
@@ -30,6 +30,8 @@ from flagstone.llm.arrow import checkpointed, text_udf
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
+#: Texts of each bucket that all its others are compared with.
+CENTRES = 3
 LOWEST_STRIPE = -6
 
 
@@ -147,8 +149,10 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = banded.join(shared, "band")
     weight = members.groupBy("id").agg(F.sum("n").alias("weight"))  # the central text of a group is in its largest buckets
     members = members.select("band", "id").join(weight, "id")
-    centres = members.groupBy("band").agg(F.min(F.struct(-F.col("weight"), F.col("id"))).getField("id").alias("centre"))
-    pairs = checkpointed(members.join(centres, "band").where("id <> centre").select("id", "centre").distinct())
+    order = Window.partitionBy("band").orderBy(F.desc("weight"), "id")
+    centres = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CENTRES).select("band", F.col("id").alias("centre"))
+    pairs = members.join(centres, "band").where("id <> centre")
+    pairs = checkpointed(pairs.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct())
     wanted = pairs.select("id").union(pairs.select("centre")).distinct()
     texts = docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select("doc_id", "text")
     listed = checkpointed(texts.select("doc_id", text_udf(shingle_lists, "array<int>")("text").alias("s")))

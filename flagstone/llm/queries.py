@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import byte_bpe, fingerprints, language_crf, near_duplicates, packing, quality_model, quality_rules, wavelet
+from flagstone.llm import byte_bpe, fingerprints, language_crf, near_duplicates, packing, quality_model, quality_rules, repeated_passages, wavelet
 from flagstone.llm.arrow import documents
 from flagstone.sources.store import workspace
 from flagstone.sources.tables import table_path
@@ -99,3 +99,9 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id among its near-duplicates."""
     return near_duplicates.classes(documents(spark, tables_dir, "doc_id", "text"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur again."""
+    found = repeated_passages.without_repeats(documents(spark, tables_dir, "doc_id", "text"), "r")
+    return found.select("doc_id", "r.n_bytes", "r.n_removed", "r.n_spans", F.sha2("r.kept", 256).alias("kept_sha256"))
