@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import byte_bpe, fingerprints, language_crf, near_duplicates, packing, quality_model, quality_rules, repeated_passages, wavelet
+from flagstone.llm import byte_bpe, fingerprints, language_crf, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_passages, wavelet
 from flagstone.llm.arrow import documents
 from flagstone.sources.store import workspace
 from flagstone.sources.tables import table_path
@@ -105,3 +105,12 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 200-byte strings that occur again."""
     found = repeated_passages.without_repeats(documents(spark, tables_dir, "doc_id", "text"), "r")
     return found.select("doc_id", "r.n_bytes", "r.n_removed", "r.n_spans", F.sha2("r.kept", 256).alias("kept_sha256"))
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the confirmed spans, and all spans."""
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    found = docs.select("doc_id", personal_data.find(F.col("text"), personal_data.fit(docs)).alias("f"))
+    count = lambda kind: F.size(F.filter("f.base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base, every = personal_data.as_text(F.col("f.base")), personal_data.as_text(F.concat("f.base", "f.added"))
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(base, 256).alias("base_sha256"), every.alias("spans"))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm import pieces
@@ -209,3 +209,12 @@ def without_repeats(docs: DataFrame, name: str = "_repeats") -> DataFrame:
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("_spans")).withColumnRenamed("key", "_key")
     kept = F.arrow_udf(_kept, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return keyed.join(spans, "_key", "left").withColumn(name, kept("text", "_spans")).drop("_key", "_spans")
+
+
+def _decoded(kept: pa.Array) -> pa.Array:
+    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
+
+
+def readable(kept: Column | str) -> Column:
+    """Bytes as text; characters of which only some bytes are left go."""
+    return F.arrow_udf(_decoded, "string")(kept)
