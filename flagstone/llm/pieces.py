@@ -72,13 +72,34 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+_BYTES = mix(np.arange(1, 257))
+
+
+class Hashes:
+    """64-bit hashes of stretches of an integer array; equal stretches have equal hashes anywhere."""
+
+    def __init__(self, symbols: np.ndarray):
+        size = 1 << max(16, int(len(symbols)).bit_length())
+        powers, self.inverses = _powers(size)
+        values = _BYTES[symbols] if symbols.dtype == np.uint8 else mix(symbols + np.uint64(1))
+        self.sums = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum(values * powers[: len(symbols)], out=self.sums[1:])
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the spans [start, end)."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
+
+    def runs(self, length: int) -> np.ndarray:
+        """Cheaper hashes, of the run of `length` symbols at every place; not to be compared with `spans`."""
+        found = self.sums[length:] - self.sums[:-length]
+        found *= self.inverses[: len(found)]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0x94D049BB133111EB)
+        return found
+
+
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the spans [start, end) of an integer array; equal spans have equal hashes anywhere."""
-    size = 1 << max(16, int(len(symbols)).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(mix(symbols + np.uint64(1)) * powers[: len(symbols)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    return Hashes(symbols).spans(starts, ends)
 
 
 def _contractions(points: np.ndarray, first: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ LENGTH = 200
 GRAM = 32
 SHALLOW = 4
 CONTEXTS_AT_ONCE = 2000
-ANCHOR = "array<struct<gram:bigint, context:bigint, at:int, first:int, windows:int>>"
+ANCHOR = "array<struct<gram:bigint, context:bigint, first:int, windows:int>>"
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,16 +40,19 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchors(texts: pa.Array) -> pa.ListArray:
-    """For each text its anchors: hash of the k-gram, hash of the context, places of anchor and first window, number of windows."""
+    """For each text its anchors: hash of the k-gram, hash of the context, first window, number of windows."""
     data, starts = _bytes(texts)
-    kind = pa.struct([("gram", pa.int64()), ("context", pa.int64()), ("at", pa.int32()), ("first", pa.int32()), ("windows", pa.int32())])
+    kind = pa.struct([("gram", pa.int64()), ("context", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())])
     span = LENGTH - GRAM + 1
     if len(data) < LENGTH:
         return pa.ListArray.from_arrays(pa.array(np.zeros(len(starts), np.int32)), pa.array([], kind))
-    at = np.arange(len(data) - GRAM + 1)
-    grams = pieces.span_hashes(data, at, at + GRAM)
+    count = len(data) - GRAM + 1
+    hashes = pieces.Hashes(data)
     bits = np.uint64(int(len(data)).bit_length())
-    low = (grams >> bits << bits) | at.astype(np.uint64)  # the leftmost of equals
+    low = hashes.runs(GRAM)
+    low >>= bits
+    low <<= bits
+    low |= np.arange(count, dtype=np.uint64)  # the leftmost of equals
     width = 1
     while width < span:
         step = min(width, span - width)
@@ -64,8 +67,9 @@ def anchors(texts: pa.Array) -> pa.ListArray:
     total = np.append(0, np.cumsum(valid))
     windows = np.diff(np.append(total[first], total[-1]))
     anchor, row = chosen[first], owner[first]
-    context = pieces.mix(pieces.span_hashes(data, first, first + windows + LENGTH - 1) + (anchor - first).astype(np.uint64))
-    columns = [grams[anchor].view(np.int64), context.view(np.int64), *((x.astype(np.int32)) for x in (anchor - starts[row], first - starts[row], windows))]
+    gram = hashes.spans(anchor, anchor + GRAM)
+    context = pieces.mix(hashes.spans(first, first + windows + LENGTH - 1) + (anchor - first).astype(np.uint64))
+    columns = [gram.view(np.int64), context.view(np.int64), (first - starts[row]).astype(np.int32), windows.astype(np.int32)]
     edges = np.append(0, np.cumsum(np.bincount(row, minlength=len(texts)))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(kind)))
 
