@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagstone.functions.text import as_col
 
-CLOCK_DIGITS = r"^[0-9]{3,4}$"
+CLOCK_DIGITS = r"^[0-9]{3,4}\z"
 
 
 def clock_hour_text(c: str | Column) -> Column:

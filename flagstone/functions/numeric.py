@@ -15,5 +15,9 @@ def exact_sum_round(c: str | Column, scale: int = 2) -> Column:
     2.675 may come out as 2.67 or 2.68 from one partitioning to the next.
     Each value is widened to a decimal first, which makes the total exact and
     independent of partitioning; the rounded result is returned as a double.
+    If a value or the total is too large for that, doubles are summed instead.
     """
-    return F.round(F.sum(as_col(c).cast("decimal(30,10)")), scale).cast("double")
+    c = as_col(c)
+    exact = c.try_cast("decimal(38,10)")
+    total = F.when(F.count(c) == F.count(exact), F.try_sum(exact))
+    return F.coalesce(F.round(total, scale).cast("double"), F.round(F.sum(c.cast("double")), scale))

@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ would also match before a final line end.
 # Whole value made of ASCII letters (the empty string included).
-LETTERS = r"^[a-zA-Z]*$"
+LETTERS = r"^[a-zA-Z]*\z"
 # A decimal number without exponent, as money is written.
-PLAIN_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+PLAIN_DECIMAL = r"^[ \t]*[+-]?(\d+(\.\d*)?|\.\d+)[ \t]*\z"
 # A decimal number (optional sign, digits with an optional fraction, optional exponent),
 # or infinity written out, which range checks treat as a number.
-NUMBER = r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
+NUMBER = r"^[ \t]*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))[ \t]*\z"
 # An integer: optional sign and digits.
-INTEGER = r"^\s*[+-]?\d+\s*$"
+INTEGER = r"^[ \t]*[+-]?\d+[ \t]*\z"
 # NULL-free blank: empty, or only spaces and tabs from start to end.
-BLANK = r"^[ \t]*$"
+BLANK = r"^[ \t]*\z"
 
 
 def as_col(c: str | Column) -> Column:

@@ -200,12 +200,12 @@ def cleanse_flights(raw: DataFrame, max_routes: int = BROADCAST_MAX_ROWS, spread
         "dep_time",
         F.when(
             F.col("dep_time") == "NA",
-            F.concat(F.col("hour").cast("string"), F.lpad(F.col("minute").cast("string"), 2, "0")),
+            F.concat(F.col("hour").cast("string"), F.when(F.col("minute").between(0, 9), "0").otherwise(""), F.col("minute").cast("string")),
         ).otherwise(F.col("dep_time")),
     )
     df = df.withColumns({"dep_delay": F.coalesce("dep_delay", F.lit(0)), "arr_delay": F.coalesce("arr_delay", F.lit(0))})
     # trunc(0.1 x distance + 20) in exact integer arithmetic.
-    df = df.withColumn("air_time_projected", ((F.col("distance") + 200) / 10).cast("int"))
+    df = df.withColumn("air_time_projected", ((F.col("distance").cast("bigint") + 200) / 10).cast("int"))
     df = df.join(routes, (df["origin"] == routes["__r_origin"]) & (df["dest"] == routes["__r_dest"]), "left")
     df = df.withColumn("air_time_expected", F.col("__route_air_time").cast("int")).drop(
         "__route_air_time", "__r_origin", "__r_dest")
@@ -214,7 +214,7 @@ def cleanse_flights(raw: DataFrame, max_routes: int = BROADCAST_MAX_ROWS, spread
         "arr_time",
         F.when(
             F.col("arr_time") == "NA",
-            F.when(F.col("dep_time").rlike(CLOCK_DIGITS), format_clock(clock_minutes("dep_time") + F.col("air_time"))),
+            F.when(F.col("dep_time").rlike(CLOCK_DIGITS), format_clock(clock_minutes("dep_time").cast("bigint") + F.col("air_time"))),
         ).otherwise(F.col("arr_time")),
     )
     air = F.col("air_time")

@@ -14,14 +14,18 @@ from flagstone.functions.text import decimal_comma, has_run, integer, is_missing
 
 LINE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"]
 # Day/month/year hour:minute with one- or two-digit day, month, hour and minute.
-INVOICE_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+INVOICE_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\z"
+
+
+# Precision and scale of prices in reports: wide enough to keep every digit of fractions of a cent.
+PRICE = (27, 10)
 
 
 def retail_rules() -> list[Rule]:
     """The six line rules; codes C cancelled, F format, M missing, N not numeric, else OK."""
     inv = F.col("invoice_no")
     return [
-        Rule("qa_invoice_no", [("C", inv.startswith("C")), ("OK", inv.rlike(r"^[0-9]*$"))], default="F"),
+        Rule("qa_invoice_no", [("C", inv.startswith("C")), ("OK", inv.rlike(r"^[0-9]*\z"))], default="F"),
         Rule("qa_stock_code", [("F", ~has_run("stock_code", 5))], default="OK"),
         Rule("qa_description", [("M", is_missing("description"))], default="OK"),
         Rule("qa_quantity", [("N", ~F.col("quantity").rlike("[0-9]"))], default="OK"),
@@ -50,12 +54,12 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     integer quantity (NULL if not an integer), ``qty_pos``/``price_pos`` the
     same with NULL or negative as 0, ``line_value`` = price_pos x qty_pos.
     """
-    price = decimal_comma("unit_price", 18, 3)
+    price = decimal_comma("unit_price", *PRICE)
     qty = integer("quantity")
     df = raw.withColumns({"price": price, "qty": qty, "ts": parse_invoice_date("invoice_date")})
     df = df.withColumns({
         "qty_pos": F.greatest(F.coalesce(F.col("qty"), F.lit(0)), F.lit(0)),
-        "price_pos": F.greatest(F.coalesce(F.col("price"), F.lit(0)), F.lit(0)).cast("decimal(18,3)"),
+        "price_pos": F.greatest(F.coalesce(F.col("price"), F.lit(0)), F.lit(0)).cast("decimal({},{})".format(*PRICE)),
     })
     return df.withColumn("line_value", F.col("price_pos") * F.col("qty_pos"))
 

@@ -2,14 +2,14 @@
 
 Stage outputs live in the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor can read them and a lost
-executor never takes a stage's result with it. Outputs are grouped per
-Spark application and per input location: reports of one application share
-the stages it built, and a new application never picks up tables written
-by an earlier one.
-
-Stage writes replace earlier output of the same application. Spark commits
-a Parquet write as one job, so a stopped run leaves no committed partial
-table, and rerunning it leaves exactly one complete output.
+executor never takes a stage's result with it. Outputs are grouped by input
+location and by the state of the input files (names, sizes and times), so a
+later program on the same input finds and shares the stages already built,
+and changed input leads to new ones beside them. Readers of an earlier state
+are not disturbed; its folders can be removed once nobody needs them.
+
+Spark commits a Parquet write as one job, so a stopped run leaves no committed
+partial table, and rerunning it leaves exactly one complete output.
 """
 
 from __future__ import annotations
@@ -47,13 +47,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{workspace(spark)}/checkpoints")
 
 
-def stage_root(spark: SparkSession, tables_dir: str) -> str:
-    """Folder holding every stage output derived from the tables in ``tables_dir``."""
+def _input_state(spark: SparkSession, tables_dir: str) -> str:
+    """Digest of the names, sizes and times of all files under ``tables_dir``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, waiting = [], [(folder, "")]
+    while waiting:
+        at, name = waiting.pop()
+        for entry in files.listStatus(at):
+            inner = f"{name}/{entry.getPath().getName()}"
+            if entry.isDirectory():
+                waiting.append((entry.getPath(), inner))
+            else:
+                found.append(f"{inner}:{entry.getLen()}:{entry.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
+def lasting_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path of an output that grows with its input, the same for every state of the tables in ``tables_dir``."""
     norm = tables_dir.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", norm.split("/")[-1] or "tables")
     digest = hashlib.sha1(norm.encode()).hexdigest()[:12]
-    app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
-    return f"{workspace(spark)}/flagstone/{app}/{tag}-{digest}"
+    return f"{workspace(spark)}/flagstone/{tag}-{digest}/{name}"
+
+
+def stage_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder holding every stage output derived from the tables in ``tables_dir`` as they are now."""
+    return lasting_path(spark, tables_dir, f"state-{_input_state(spark, tables_dir)}")
 
 
 def stage_path(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -70,12 +91,11 @@ def write_table(
     """Write ``df`` as Parquet at ``path``.
 
     An existing table at ``path`` is an error unless ``replace`` is set; the
-    stage store sets it for its own outputs, which live under a folder of the
-    current application. ``files`` coalesces the output to that many files
+    stage store sets it for its own outputs. ``files`` deals the output out to that many files
     (the default keeps the parallel write: one file per task).
     """
     if files is not None:
-        df = df.coalesce(files)
+        df = df.repartition(files)
     writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -121,9 +141,9 @@ def stored(spark: SparkSession, path: str, build, rebuild: bool = False) -> Data
 
     ``build`` returns the DataFrame to persist; it runs when the output is
     absent or incomplete, or when ``rebuild`` is set. Callers on several
-    threads of one application build a given output one at a time. Stage
-    paths belong to the current application and only it writes them, so the
-    table read after a build is reused until the next rebuild. Helper frames
+    threads of one application build a given output one at a time. A path
+    stands for one state of the input, so the table read after a build is
+    reused until the next rebuild. Helper frames
     persisted while building (group statistics) are released after the write.
     """
     with _lock_for(path):

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagstone.plans.aviation.quality import flag_flights
 from flagstone.plans.aviation.schemas import FLIGHTS_COLUMNS
-from flagstone.sources.store import stage_path
+from flagstone.sources.store import lasting_path
 from flagstone.sources.tables import all_text_schema, table_path
 
 # Files per micro-batch: a large backlog is consumed in bounded batches.
@@ -69,15 +69,16 @@ def run_flights_quality_stream(spark: SparkSession, source: str, sink: str, chec
 
 def flights_quality_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the flights table of ``tables_dir`` through the audit into the stage store."""
-    # A glob matches the table whether it is one Parquet file or a folder of files.
-    source = table_path(tables_dir, "flights") + "*"
+    # A pattern that only the table's own path matches reads it whether it is a file or a folder of files.
+    path = table_path(tables_dir, "flights")
+    source = f"{path[:-1]}[{path[-1]}]"
     # Spread micro-batches only when the files scan as fewer partitions than there are cores.
     cores = spark.sparkContext.defaultParallelism
     spread_to = cores if spark.read.parquet(source).rdd.getNumPartitions() < cores else None
     return run_flights_quality_stream(
         spark,
         source,
-        stage_path(spark, tables_dir, "flights_flagged_stream"),
-        stage_path(spark, tables_dir, "flights_flagged_stream_checkpoint"),
+        lasting_path(spark, tables_dir, "flights_flagged_stream"),
+        lasting_path(spark, tables_dir, "flights_flagged_stream_checkpoint"),
         spread_to=spread_to,
     )
