@@ -145,7 +145,7 @@ class Tagger:
     def word_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row of language probabilities for each word, and each word's text."""
         points, begin, end, owner = letter_words(texts)
-        if not len(begin):
+        if not len(begin) or not self.languages:
             return np.zeros((0, len(self.languages))), owner
         codes, _, first = pieces.distinct(pieces.span_hashes(points, begin, end))
         buckets, word = word_features(points, begin[first], end[first])
