@@ -28,6 +28,7 @@ from flagstone.plans.aviation.quality import (
 from flagstone.plans.aviation.repair_audit import class_domains, planes_repair_audit, repair_audit
 from flagstone.plans.aviation.star import build_quality_star, build_star, key_integrity
 from flagstone.sources.store import stage_path, stored
+from flagstone.sources.views import sql_view
 from flagstone.sources.tables import scan_text_table, spread, table_path
 
 log = logging.getLogger(__name__)
@@ -285,3 +286,23 @@ def delay_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def categorised_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.categorised_routes(flight_star(spark, tables_dir))
+
+
+CARRIER_DELAYS = """
+SELECT carrier,
+       count(*) AS flights,
+       count_if(dep_delay > 0 OR arr_delay > 0) AS late,
+       avg(CAST(dep_delay AS bigint) + arr_delay) FILTER (WHERE dep_delay > 0 OR arr_delay > 0) AS mean_delay
+FROM flights
+GROUP BY carrier
+"""
+
+
+def sql_over_clean_tables(spark: SparkSession, tables_dir: str, query: str = CARRIER_DELAYS) -> DataFrame:
+    """Answer a SQL question over the cleansed tables airports, planes and flights; by default each carrier's delays.
+
+    The tables become temporary views of these names in the session.
+    """
+    airports_cleanse(spark, tables_dir).createOrReplaceTempView("airports")
+    planes_cleanse(spark, tables_dir).createOrReplaceTempView("planes")
+    return sql_view(flights_cleanse(spark, tables_dir), "flights", query)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -48,11 +49,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def _input_state(spark: SparkSession, tables_dir: str) -> str:
-    """Digest of the names, sizes and times of all files under ``tables_dir``."""
+    """Digest of the names, sizes and times of all files under ``tables_dir``, and of the year that ages count from."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(tables_dir)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, waiting = [], [(folder, "")]
+    found, waiting = [str(date.today().year)], [(folder, "")]
     while waiting:
         at, name = waiting.pop()
         for entry in files.listStatus(at):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from flagstone.functions.numeric import exact_sum_round
 from flagstone.functions.text import integer, is_blank, is_letters, number
+from flagstone.plans.aviation import jobs
 from flagstone.plans.aviation.cleanse import cleanse_flights
 from flagstone.plans.aviation.schemas import FLIGHTS_COLUMNS
 from flagstone.plans.retail.lines import LINE_COLUMNS, parse_invoice_date, typed_lines
@@ -56,3 +57,19 @@ def test_stream_reads_its_own_table_once(spark, scratch):
     assert flights_quality_stream(spark, scratch).count() == 1
     row.write.mode("append").parquet(f"{scratch}/flights.parquet")
     assert flights_quality_stream(spark, scratch).count() == 2
+
+
+def test_sql_over_the_cleansed_tables(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    expected = {}
+    for r in jobs.flights_cleanse(spark, tables).collect():
+        late = r["dep_delay"] > 0 or r["arr_delay"] > 0
+        expected.setdefault(r["carrier"], []).append(r["dep_delay"] + r["arr_delay"] if late else None)
+    for carrier, flights, late, mean in jobs.sql_over_clean_tables(spark, tables).collect():
+        delays = [d for d in expected.pop(carrier) if d is not None]
+        if mean is not None:
+            assert abs(mean - sum(delays) / len(delays)) < 1e-9
+        assert late == len(delays) <= flights and (mean is None) == (not delays)
+    assert not expected
+    names = jobs.sql_over_clean_tables(spark, tables, "SELECT count(DISTINCT p.tailnum) FROM flights f JOIN planes p ON f.tailnum = p.tailnum")
+    assert names.first()[0] > 0
