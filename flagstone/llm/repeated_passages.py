@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm import pieces
@@ -188,7 +188,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return whole.unionByName(sorted_)
 
 
-def _kept(text: pa.Array, spans: pa.Array) -> pa.Array:
+def _kept(text: pa.Array, spans: pa.Array, readable: bool) -> pa.Array:
     rows = []
     for t, spans_ in zip(text, spans):
         data = (t.as_py() or "").encode()
@@ -200,25 +200,23 @@ def _kept(text: pa.Array, spans: pa.Array) -> pa.Array:
             at = max(at, stop)
         kept.append(data[at:])
         kept = b"".join(kept)
-        rows.append((len(data), len(data) - len(kept), n, kept))
+        rows.append((len(data), len(data) - len(kept), n, kept.decode("utf-8", "ignore") if readable else kept))
     columns = [*zip(*rows)] or [()] * 4
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string() if readable else pa.binary())
     return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, name: str = "_repeats") -> DataFrame:
-    """`docs` with a struct column: n_bytes, n_removed, n_spans and the kept bytes of its text."""
+def without_repeats(docs: DataFrame, name: str = "_repeats", readable: bool = False) -> DataFrame:
+    """`docs` with a struct column: n_bytes, n_removed, n_spans and the kept bytes of its text.
+
+    readable: keep text instead of bytes; characters of which only some bytes are left go.
+    """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(keyed.select(F.col("_key").alias("key"), text_or_empty()))
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("_spans")).withColumnRenamed("key", "_key")
-    kept = F.arrow_udf(_kept, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return keyed.join(spans, "_key", "left").withColumn(name, kept("text", "_spans")).drop("_key", "_spans")
 
+    @F.arrow_udf(returnType=f"n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if readable else 'binary'}")
+    def kept(text: pa.Array, spans: pa.Array) -> pa.Array:
+        return _kept(text, spans, readable)
 
-def _decoded(kept: pa.Array) -> pa.Array:
-    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
-
-
-def readable(kept: Column | str) -> Column:
-    """Bytes as text; characters of which only some bytes are left go."""
-    return F.arrow_udf(_decoded, "string")(kept)
+    return keyed.join(spans, "_key", "left").withColumn(name, kept("text", "_spans")).drop("_key", "_spans")

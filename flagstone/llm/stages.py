@@ -34,8 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur more than once in the corpus from every text."""
-    found = repeated_passages.without_repeats(docs)
-    text = F.when(F.col("_repeats.n_removed") > 0, repeated_passages.readable("_repeats.kept")).otherwise(F.col("text"))
+    found = repeated_passages.without_repeats(docs, readable=True)
+    text = F.when(F.col("_repeats.n_removed") > 0, F.col("_repeats.kept")).otherwise(F.col("text"))
     return _with_text(found, text, docs.columns)
 
 
