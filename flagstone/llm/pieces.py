@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 
