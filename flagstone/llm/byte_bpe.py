@@ -129,7 +129,7 @@ def codec(path: str) -> Codec:
 def encode_batches(batches: Iterator[pa.RecordBatch], path: str, text: str = "text", ids: str = "ids") -> Iterator[pa.RecordBatch]:
     """Replace the text column of each batch by the list of its ids, in blocks of bounded size."""
     for batch in batches:
-        for block in pieces.blocks(batch, text):
+        for block in pieces.blocks(batch, text, 4 * pieces.BLOCK_BYTES):
             yield block.set_column(block.schema.get_field_index(text), ids, codec(path).encode(block.column(text)))
 
 

@@ -122,7 +122,7 @@ def write(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for block in pieces.blocks(batch, size=4 * pieces.BLOCK_BYTES):
+            for block in pieces.blocks(batch, size=16 * pieces.BLOCK_BYTES):
                 ids, starts = token_ids.library_ids(block.column("text"), vocabulary, spaced=False)
                 ids = np.insert(ids, starts[1:], end_id)
                 zeros, planes = WaveletMatrix.planes_of(ids)
