@@ -22,11 +22,11 @@ from flagstone.llm.arrow import checkpointed
 from flagstone.llm.text_columns import let
 
 KINDS = ("email", "ip", "card", "phone")
-# Possessive runs and the looks behind keep the search linear; they do not change what matches.
+# Possessive runs and the looks behind keep the search linear, and repeated groups off the stack; they do not change what matches.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE = r"(?<![^\x20\x09-\x0D\"'=,;])(?=[^\x20\x09-\x0D\"'=,;]*[0-9@])[^\x20\x09-\x0D\"'=,;]+"
