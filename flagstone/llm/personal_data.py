@@ -1,11 +1,12 @@
 """Personal data and credentials in texts, found inside Spark.
 
 Patterns with exact checks find e-mail addresses, IP addresses, payment cards and
-phone numbers. On top, generous generators propose every token with a digit or an
-at sign; boosted trees judge each by its format and the text before it, and a
-threshold set on held-out candidates selects those to redact as `secret`. The
-trees learn from candidates that the patterns, or the formats of known
-credentials, confirm. They are compiled into column expressions, so neither
+phone numbers. On top, generous generators propose every token with a digit, an
+at sign or the start of an access key. Those in the format of a known credential are always redacted as `secret`.
+Boosted trees judge the others by their format and the text before them, against
+a threshold set on held-out candidates of all documents. The trees learn from
+candidates that the patterns, or the formats of known credentials, confirm. They
+are compiled into column expressions, so neither
 finding nor redacting runs any user function. Null texts are empty.
 """
 
@@ -29,7 +30,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CANDIDATE = r"(?<![^\x20\x09-\x0D\"'=,;])(?=[^\x20\x09-\x0D\"'=,;]*[0-9@])[^\x20\x09-\x0D\"'=,;]+"
+CANDIDATE = r"(?<![^\x20\x09-\x0D\"'=,;])(?=[^\x20\x09-\x0D\"'=,;]*(?:[0-9@]|AKIA))[^\x20\x09-\x0D\"'=,;]+"
 CREDENTIAL = r"^(?:AKIA[0-9A-Z]{12,}|(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{14,})$"
 CONTEXT = r"(?i)(?:password|passwd|pwd|secret|token|key|credential|mail|phone|tel|card|ssn|iban)[^A-Za-z]*$"
 #: Documents whose candidates are used for fitting, at most about.
@@ -111,32 +112,41 @@ def _features(m: Column) -> dict[str, Column]:
 
 
 def candidates(text: Column) -> Column:
-    return let(_only(text, text.rlike("[0-9@]")), lambda t: matches(t, CANDIDATE))
+    return let(_only(text, text.rlike("[0-9@]|AKIA")), lambda t: matches(t, CANDIDATE))
 
 
 def _overlaps(m: Column, spans: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
 
 
+def _known(m: Column) -> Column:
+    """Whether a candidate has the format of a known credential."""
+    return F.regexp_replace(m["value"], r"^[^0-9A-Za-z]+|[^0-9A-Za-z]+$", "").rlike(CREDENTIAL)
+
+
+def _examples(docs: DataFrame) -> DataFrame:
+    """Features of all candidates, whether they are confirmed, and whether they are held out."""
+    texts = docs.select(F.coalesce(F.col("text"), F.lit("")).alias("text")).where(F.col("text").rlike("[0-9@]|AKIA"))
+    seen = texts.select(base_spans(F.col("text")).alias("spans"), F.explode(candidates(F.col("text"))).alias("m"))
+    sure = _overlaps(F.col("m"), F.col("spans")) | _known(F.col("m"))
+    features = _features(F.col("m"))
+    return seen.select(*[c.alias(n) for n, c in features.items()], sure.cast("double").alias("label"), (F.pmod(F.xxhash64("m.value"), F.lit(5)) == 0).alias("aside"))
+
+
 def fit(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Callable[[Column], Column]:
     """Learn to judge candidates on about that many documents; returns the test of a candidate.
 
-    A fifth of the candidates sets the threshold: the lowest score from which on the wanted precision
-    holds. Without both kinds of candidates, or if no threshold is good enough, nothing is selected.
+    A fifth of the candidates of all documents is held out and sets the threshold: the lowest score from
+    which on the wanted precision holds. Without both kinds of candidates, or if no threshold is good enough, nothing is selected.
     """
     share = documents / max(documents, docs.count())
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share).select(text.alias("text")).where(F.col("text").rlike("[0-9@]"))
-    seen = sample.select(base_spans(F.col("text")).alias("spans"), F.explode(candidates(F.col("text"))).alias("m"))
-    sure = _overlaps(F.col("m"), F.col("spans")) | F.regexp_replace("m.value", r"[^0-9A-Za-z]+$", "").rlike(CREDENTIAL)
-    features = _features(F.col("m"))
-    rows = seen.select(*[c.alias(n) for n, c in features.items()], sure.cast("double").alias("label"), (F.pmod(F.xxhash64("m.value"), F.lit(5)) == 0).alias("aside"))
-    rows = checkpointed(rows)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    rows = checkpointed(_examples(sample).where("not aside"))
     never = lambda m: F.lit(False)
-    if rows.where("not aside").select("label").distinct().count() < 2:
+    if rows.select("label").distinct().count() < 2:
         return never
-    names = [*features]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("not aside")).select("features", "label")
+    names = [n for n in rows.columns if n not in ("label", "aside")]
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("features", "label")
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, stepSize=0.3).fit(vectors)
     trees = [(weight, tree._call_java("rootNode")) for weight, tree in zip(model.treeWeights, model.trees)]
 
@@ -149,7 +159,7 @@ def fit(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Callable[[Column], C
     def score(of: dict[str, Column]) -> Column:
         return sum((weight * value(root, of) for weight, root in trees), F.lit(0.0))
 
-    steps = rows.where("aside").groupBy(F.round(score({n: F.col(n) for n in names}), 2).alias("score")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    steps = _examples(docs).where("aside").groupBy(F.round(score({n: F.col(n) for n in names}), 2).alias("score")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
     threshold, good, n = None, 0.0, 0
     for r in steps.orderBy(F.desc("score")).collect():
         good, n = good + r["good"], n + r["n"]
@@ -161,11 +171,11 @@ def fit(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Callable[[Column], C
 
 
 def find(text: Column, judge: Callable[[Column], Column]) -> Column:
-    """Struct of `base`, the confirmed spans, and `added`, the selected candidates that touch none of them."""
+    """Struct of `base`, the confirmed spans, and `added`, the known or selected candidates that touch none of them."""
     text = F.coalesce(text, F.lit(""))
 
     def both(base: Column) -> Column:
-        chosen = F.filter(candidates(text), lambda m: ~_overlaps(m, base) & judge(m))
+        chosen = F.filter(candidates(text), lambda m: ~_overlaps(m, base) & (_known(m) | judge(m)))
         added = F.transform(chosen, lambda m: F.struct(F.lit("secret").alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
         return F.struct(base.alias("base"), added.alias("added"))
 
