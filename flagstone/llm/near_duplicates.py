@@ -6,9 +6,10 @@ from low ranks up, only as far as a text of that total weight needs. Each dart
 hits one coordinate of the signature, and the lowest-ranked dart of a coordinate
 is kept. Two texts agree in a coordinate with a probability of their weighted
 Jaccard similarity. Texts that agree in all coordinates of a band are compared
-exactly with the most central texts of that band's group, so the work grows with
-the number of texts and not with the square of a group; small groups are compared
-in full. Links of at least the wanted similarity join texts into classes.
+exactly with the most central texts of that band's group, which joins the obvious
+copies into classes. What is left in different classes of a group is compared in
+full: first by signature, in blocks that are dealt out over all tasks, then exactly
+where the signatures allow the wanted similarity.
 
 Texts of one to four words have themselves as their only shingle. Null or blank
 texts are alike to nothing. Texts with the same shingles are one before any
@@ -17,11 +18,12 @@ comparison, however many there are.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagstone.llm import pieces
@@ -30,8 +32,11 @@ from flagstone.llm.arrow import checkpointed, text_udf
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
-#: Texts of each bucket that all its others are compared with.
+#: Texts of each bucket that all its others are compared with first.
 CENTRES = 3
+#: Texts on each side of a block of comparisons, about, and signatures compared at once.
+BLOCK = 512
+PAIRS_AT_ONCE = 1 << 18
 LOWEST_STRIPE = -6
 
 
@@ -99,7 +104,7 @@ def signatures(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, row
 
 
 def marks(texts: pa.Array) -> pa.StructArray:
-    """Hash of each text's shingle set, and a hash for each band of its signature; nulls without words."""
+    """Hash of each text's shingle set, a hash for each band of its signature, and a byte of each dart; nulls without words."""
     found, owner = shingles(texts)
     rows = len(texts)
     counts = np.bincount(owner, minlength=rows)
@@ -110,7 +115,8 @@ def marks(texts: pa.Array) -> pa.StructArray:
     bands = pieces.mix(pieces.span_hashes(signature, at, at + BAND_ROWS) + (at // BAND_ROWS % BANDS).astype(np.uint64)).view(np.int64)
     blank = counts == 0
     lists = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * BANDS), pa.array(bands))
-    return pa.StructArray.from_arrays([pa.array(same, mask=blank), lists], ["same", "bands"])
+    darts = pa.array([row.tobytes() for row in signature.astype(np.uint8).reshape(rows, -1)], pa.binary())
+    return pa.StructArray.from_arrays([pa.array(same, mask=blank), lists, darts], ["same", "bands", "darts"])
 
 
 def shingle_lists(texts: pa.Array) -> pa.ListArray:
@@ -140,28 +146,102 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
+def _row() -> Column:
+    """Key of a row of documents, equal only for rows with the same id and text; rows without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+
+
+def _alike(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs from both sides of each block, of different classes, whose signatures agree in `least` darts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for name in ("left", "right"):
+                lists = batch.column(name)
+                same, root, darts = lists.flatten().flatten()
+                darts = np.frombuffer(b"".join(darts.to_pylist()), np.uint8).reshape(-1, BANDS * BAND_ROWS)
+                sides.append((lists.value_lengths().to_numpy(), same.to_numpy(), root.to_numpy(), darts))
+            (sizes, same, root, darts), (others, same2, root2, darts2) = sides
+            first, count = np.repeat(np.cumsum(sizes) - sizes, others), np.repeat(sizes, others)
+            done = np.cumsum(count)
+            start = 0
+            while start < len(count):
+                stop = max(start + 1, int(np.searchsorted(done, done[start] - count[start] + PAIRS_AT_ONCE, side="right")))
+                a, b = pieces.gather(first[start:stop], count[start:stop]), np.repeat(np.arange(start, stop), count[start:stop])
+                apart = root[a] != root2[b]
+                a, b = a[apart], b[apart]
+                near = (darts[a] == darts2[b]).sum(1) >= least
+                a, b = same[a[near]], same2[b[near]]
+                yield pa.RecordBatch.from_pydict({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+                start = stop
+
+    return run
+
+
+def _remaining(members: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) in one bucket but in different classes whose signatures allow the similarity.
+
+    All texts of a bucket meet those outside its largest class, in blocks of bounded size.
+    """
+    known = sets.select("same", "darts").join(roots, "same", "left").select("same", F.coalesce("root", "same").alias("root"), "darts")
+    members = checkpointed(members.where(F.col("n") > CENTRES + 1).select("band", "same").join(known, "same"))
+    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.where("n > largest.n").select("band", F.col("largest.root").alias("main"), blocks(F.col("n")).alias("high"), blocks(F.col("n") - F.col("largest.n")).alias("wide"))
+    dealt = members.join(sizes, "band")
+    text = F.struct("same", "root", "darts")
+    place = lambda count: F.pmod(F.xxhash64("same"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = dealt.where("root <> main").select("band", every("high").alias("i"), place(F.col("wide")).alias("j"), text.alias("left"), F.lit(None).alias("right"))
+    right = dealt.select("band", place(F.col("high")).alias("i"), every("wide").alias("j"), F.lit(None).alias("left"), text.alias("right"))
+    met = left.unionByName(right).groupBy("band", "i", "j").agg(F.collect_list("left").alias("left"), F.collect_list("right").alias("right"))
+    size = BANDS * BAND_ROWS
+    least = size * similarity - 4 * (size * similarity * (1 - similarity)) ** 0.5  # four standard deviations below the mean
+    return met.select("left", "right").mapInArrow(_alike(least), "a bigint, b bigint").distinct()
+
+
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) of shingle sets that have at least the similarity."""
+    wanted = pairs.select(F.col("a").alias("same")).union(pairs.select("b")).distinct()
+    texts = docs.select(_row().alias("row"), "text").join(sets.select("same", "row").join(wanted, "same", "left_semi"), "row")
+    listed = texts.select("same", text_udf(shingle_lists, "array<int>")("text").alias("s"))
+    listed = checkpointed(listed.groupBy("same").agg(F.first("s").alias("s")))
+    near = pairs.join(listed.select(F.col("same").alias("b"), F.col("s").alias("t")), "b").join(listed.withColumnRenamed("same", "a"), "a")
+    both = F.size(F.array_intersect("s", "t"))
+    return checkpointed(near.where(both >= similarity * (F.size("s") + F.size("t") - both)).select("a", "b"))
+
+
+def _grouped(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Row key, id and shingle set of all docs; and the class of each shingle set: same, root."""
+    marked = docs.select(_row().alias("row"), text_udf(marks, "same bigint, bands array<bigint>, darts binary")("text").alias("m"))
+    marked = checkpointed(marked.select("row", "m.*"))
+    sets = marked.where("same is not null").groupBy("same").agg(F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("darts").alias("darts"))
+    sets = checkpointed(sets)
+    banded = sets.select("same", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = checkpointed(banded.join(shared, "band"))
+    weight = members.groupBy("same").agg(F.sum("n").alias("weight"))  # the central text of a group is in its largest buckets
+    weighted = members.select("band", "same").join(weight, "same")
+    order = Window.partitionBy("band").orderBy(F.desc("weight"), "same")
+    centres = weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CENTRES).select("band", F.col("same").alias("centre"))
+    pairs = members.join(centres, "band").where("same <> centre")
+    pairs = checkpointed(pairs.select(F.greatest("same", "centre").alias("a"), F.least("same", "centre").alias("b")).distinct())
+    links = _links(docs, sets, pairs, similarity)
+    roots = components(links).withColumnRenamed("node", "same")
+    rest = checkpointed(_remaining(members, sets, roots, similarity).join(pairs, ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
+        roots = components(links.unionByName(_links(docs, sets, rest, similarity))).withColumnRenamed("node", "same")
+    return marked.select("row", "same"), sets.select("same").join(roots, "same", "left").select("same", F.coalesce("root", "same").alias("root"))
+
+
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id, the smallest doc_id of its near-duplicates, for every row of docs (doc_id, text)."""
-    marked = checkpointed(docs.select("doc_id", text_udf(marks, "same bigint, bands array<bigint>")("text").alias("m")).select("doc_id", "m.*"))
-    sets = marked.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    banded = checkpointed(sets.select("id", F.explode("bands").alias("band")))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = banded.join(shared, "band")
-    weight = members.groupBy("id").agg(F.sum("n").alias("weight"))  # the central text of a group is in its largest buckets
-    members = members.select("band", "id").join(weight, "id")
-    order = Window.partitionBy("band").orderBy(F.desc("weight"), "id")
-    centres = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CENTRES).select("band", F.col("id").alias("centre"))
-    pairs = members.join(centres, "band").where("id <> centre")
-    pairs = checkpointed(pairs.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct())
-    wanted = pairs.select("id").union(pairs.select("centre")).distinct()
-    texts = docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select("doc_id", "text")
-    listed = checkpointed(texts.select("doc_id", text_udf(shingle_lists, "array<int>")("text").alias("s")))
-    near = pairs.join(listed.select(F.col("doc_id").alias("centre"), F.col("s").alias("t")), "centre").join(listed.withColumnRenamed("doc_id", "id"), "id")
-    both = F.size(F.array_intersect("s", "t"))
-    links = near.where(both >= similarity * (F.size("s") + F.size("t") - both)).select(F.col("id").alias("a"), F.col("centre").alias("b"))
-    roots = sets.select("same", "id").join(components(links).withColumnRenamed("node", "id"), "id", "left")
-    roots = roots.select("same", F.coalesce("root", "id").alias("class_id"))
-    return marked.select("doc_id", "same").join(roots, "same", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    rows, roots = _grouped(docs, similarity)
+    rows = rows.select("row.doc_id", "same").join(roots, "same", "left")
+    smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return rows.join(smallest, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def without_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

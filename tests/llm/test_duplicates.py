@@ -29,6 +29,14 @@ def test_copies_and_near_copies_share_a_class(docs, nothing, texts):
     assert near_duplicates.classes(nothing).count() == 0
 
 
+def test_pairs_in_a_large_group_of_templated_texts_are_found(spark):
+    # 0.87 alike within a pair, 0.79 to all others.
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    rows = [(i, f"{words('page', 404)} {words(f'pair{i // 2}', 21)} {words(f'own{i}', 32)}") for i in range(600)]
+    found = near_duplicates.classes(spark.createDataFrame(rows, "doc_id int, text string").repartition(8))
+    assert {tuple(r) for r in found.collect()} == {(i, i - i % 2) for i in range(600)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(101, 401, dtype=np.uint64)
     weights = np.concatenate([np.full(300, 2.0), np.full(300, 1.5)])
