@@ -245,6 +245,13 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """`docs` with one document of each class, that of the smallest id. Documents without an id all stay."""
-    copies = classes(docs, similarity).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """`docs` with one row of each class, that of the smallest id. Texts without words all stay."""
+    rows, roots = _grouped(docs, similarity)
+    rows = rows.where("same is not null").groupBy("row", "same").agg(F.count("*").alias("n")).join(roots, "same")
+    first = rows.groupBy("root").agg(F.min("row").alias("first"))
+    rows = rows.join(first, "root").select("row", (F.col("row") == F.col("first")).alias("kept"), "n")
+    rows = checkpointed(rows.where("n > 1 or not kept"))
+    keyed = docs.withColumn("_row", _row())
+    others = keyed.join(rows.select(F.col("row").alias("_row")), "_row", "left_anti")
+    repeated = keyed.join(rows.where("kept").select(F.col("row").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    return others.unionByName(repeated).select(docs.columns)

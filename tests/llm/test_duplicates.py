@@ -37,6 +37,12 @@ def test_pairs_in_a_large_group_of_templated_texts_are_found(spark):
     assert {tuple(r) for r in found.collect()} == {(i, i - i % 2) for i in range(600)}
 
 
+def test_one_row_stays_of_repeated_rows_and_of_copies_without_an_id(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "g h i"), (None, "g h i"), (3, "k"), (4, None), (4, None)]
+    kept = near_duplicates.without_copies(spark.createDataFrame(rows, "doc_id int, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[4], rows[6], rows[7], rows[8]])
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(101, 401, dtype=np.uint64)
     weights = np.concatenate([np.full(300, 2.0), np.full(300, 1.5)])
