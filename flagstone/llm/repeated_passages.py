@@ -8,6 +8,8 @@ others one copy each is sorted as suffixes: a multikey quicksort on 8-byte
 characters down to a shallow depth, after which blind tries order the groups that
 still share a prefix. They skip what a group has in common and branch at the
 first character that differs. Suffixes that end in one leaf are equal windows.
+A k-gram with too many contexts for one sort, such as a common footer, has their
+windows dealt out anew by longer k-grams, at last by the whole window.
 
 Null texts are empty. Windows never cross texts. Two rows with the same id and
 text are copies of each other like any other two.
@@ -27,29 +29,33 @@ from flagstone.llm import pieces
 from flagstone.llm.arrow import checkpointed, text_or_empty, text_udf
 
 LENGTH = 200
-GRAM = 32
+#: Lengths of k-grams, each for the contexts that are too many under the one before; the last is a whole window.
+GRAMS = (32, 128, LENGTH)
 SHALLOW = 4
 CONTEXTS_AT_ONCE = 2000
+#: Different contexts of one k-gram that are sorted together at most.
+CONTEXTS_OF_GRAM = 2000
 ANCHOR = "array<struct<gram:bigint, context:bigint, first:int, windows:int>>"
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as UTF-8 in a row, and where each starts."""
+    """All texts as UTF-8, or binary values as they are, in a row, and where each starts."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-    return np.frombuffer("".join(texts.fill_null("").to_pylist()).encode(), np.uint8), np.append(0, np.cumsum(sizes, dtype=np.int64))
+    joined = b"".join(texts.fill_null(b"").to_pylist()) if pa.types.is_binary(texts.type) else "".join(texts.fill_null("").to_pylist()).encode()
+    return np.frombuffer(joined, np.uint8), np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
-def anchors(texts: pa.Array) -> pa.ListArray:
+def anchors(texts: pa.Array, size: int = GRAMS[0]) -> pa.ListArray:
     """For each text its anchors: hash of the k-gram, hash of the context, first window, number of windows."""
     data, starts = _bytes(texts)
     kind = pa.struct([("gram", pa.int64()), ("context", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())])
-    span = LENGTH - GRAM + 1
+    span = LENGTH - size + 1
     if len(data) < LENGTH:
         return pa.ListArray.from_arrays(pa.array(np.zeros(len(starts), np.int32)), pa.array([], kind))
-    count = len(data) - GRAM + 1
+    count = len(data) - size + 1
     hashes = pieces.Hashes(data)
     bits = np.uint64(int(len(data)).bit_length())
-    low = hashes.runs(GRAM)
+    low = hashes.runs(size)
     low >>= bits
     low <<= bits
     low |= np.arange(count, dtype=np.uint64)  # the leftmost of equals
@@ -67,7 +73,7 @@ def anchors(texts: pa.Array) -> pa.ListArray:
     total = np.append(0, np.cumsum(valid))
     windows = np.diff(np.append(total[first], total[-1]))
     anchor, row = chosen[first], owner[first]
-    gram = hashes.spans(anchor, anchor + GRAM)
+    gram = hashes.spans(anchor, anchor + size)
     context = pieces.mix(hashes.spans(first, first + windows + LENGTH - 1) + (anchor - first).astype(np.uint64))
     columns = [gram.view(np.int64), context.view(np.int64), (first - starts[row]).astype(np.int32), windows.astype(np.int32)]
     edges = np.append(0, np.cumsum(np.bincount(row, minlength=len(texts)))).astype(np.int32)
@@ -138,11 +144,11 @@ def _sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         places = pieces.gather(begin, size)
         hit = np.flatnonzero(equal_strings(data, places, np.unique(table["gram"].to_numpy(), return_inverse=True)[1][owner]) & (table["n"].to_numpy() == 1)[owner])
         if not len(hit):
-            return pa.RecordBatch.from_pydict({"key": pa.array([], pa.int64()), "start": pa.array([], pa.int32()), "stop": pa.array([], pa.int32())})
+            return pa.RecordBatch.from_pydict({"key": table["key"].combine_chunks().slice(0, 0), "start": pa.array([], pa.int32()), "stop": pa.array([], pa.int32())})
         start, last = _runs(places[hit])
         row = owner[np.searchsorted(places, start)]
         shift = table["first"].to_numpy()[row] - begin[row]
-        return pa.RecordBatch.from_pydict({"key": table["key"].to_numpy()[row], "start": (start + shift).astype(np.int32), "stop": (last + shift + LENGTH).astype(np.int32)})
+        return pa.RecordBatch.from_pydict({"key": table["key"].combine_chunks().take(pa.array(row)), "start": (start + shift).astype(np.int32), "stop": (last + shift + LENGTH).astype(np.int32)})
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -169,9 +175,13 @@ def _cuts(gram: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """key, start and stop of repeated stretches of docs (key, text), in bytes; they may overlap."""
-    found = docs.select("key", F.explode(text_udf(anchors, ANCHOR)("text")).alias("a")).select("key", "a.*")
+def repeated_spans(docs: DataFrame, sizes: tuple[int, ...] = GRAMS) -> DataFrame:
+    """key, start and stop of repeated stretches of docs (key, text), in bytes; they may overlap.
+
+    sizes: lengths of k-grams to go by, one after the other.
+    """
+    size = sizes[0]
+    found = docs.select("key", F.explode(text_udf(lambda texts: anchors(texts, size), ANCHOR)("text")).alias("a")).select("key", "a.*")
     grams = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("context") == F.max("context")).alias("alike")).where("n > 1").drop("n")
     again = checkpointed(found.join(grams, "gram"))
     alike = again.where("alike").select("key", "first", "windows")
@@ -180,11 +190,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     contexts = checkpointed(mixed.groupBy("gram", "context").agg(F.count("*").alias("n"), one).select("gram", "context", "n", "one.*"))
     copied = mixed.join(contexts.where("n > 1").select("gram", "context"), ["gram", "context"]).select("key", "first", "windows")
 
-    asked = contexts.groupBy("key").agg(F.collect_list(F.struct("gram", "n", "first", "windows")).alias("asked"))
-    cut = docs.select("key", F.encode("text", "UTF-8").alias("data")).join(asked, "key").select("key", "data", F.explode("asked").alias("a"))
-    cut = cut.select("a.gram", "a.n", "key", "a.first", "a.windows", F.substring("data", F.col("a.first") + 1, F.col("a.windows") + LENGTH - 1).alias("bytes"))
-    sorted_ = cut.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sorted_spans, "key bigint, start int, stop int")
+    def cut(contexts: DataFrame) -> DataFrame:
+        """The contexts with their bytes."""
+        asked = contexts.groupBy("key").agg(F.collect_list(F.struct("gram", "n", "first", "windows")).alias("asked"))
+        data = F.encode("text", "UTF-8") if docs.schema["text"].dataType.typeName() == "string" else F.col("text")
+        rows = docs.select("key", data.alias("data")).join(asked, "key").select("key", "data", F.explode("asked").alias("a"))
+        return rows.select("a.gram", "a.n", "key", "a.first", "a.windows", F.substring("data", F.col("a.first") + 1, F.col("a.windows") + LENGTH - 1).alias("bytes"))
+
     whole = alike.unionByName(copied).select("key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + LENGTH - 1).alias("stop"))
+    if len(sizes) == 1:
+        return whole  # a k-gram as long as a window has equal contexts only
+    many = checkpointed(contexts.groupBy("gram").agg(F.count("*").alias("of")).where(F.col("of") > CONTEXTS_OF_GRAM).select("gram"))
+    few = contexts
+    if not many.isEmpty():
+        few = contexts.join(many, "gram", "left_anti")
+        parts = checkpointed(cut(contexts.join(many, "gram", "left_semi")).select(F.struct("key", "first").alias("key"), F.col("bytes").alias("text")))
+        inner = repeated_spans(parts, sizes[1:])
+        whole = whole.unionByName(inner.select("key.key", (F.col("key.first") + F.col("start")).alias("start"), (F.col("key.first") + F.col("stop")).alias("stop")))
+    kind = docs.schema["key"].dataType.simpleString()
+    sorted_ = cut(few).repartition("gram").sortWithinPartitions("gram").mapInArrow(_sorted_spans, f"key {kind}, start int, stop int")
     return whole.unionByName(sorted_)
 
 

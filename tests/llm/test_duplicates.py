@@ -55,6 +55,11 @@ def test_long_chain_of_links_is_one_component(spark):
     assert {tuple(r) for r in near_duplicates.components(links).collect()} == {(i, 0) for i in range(41)}
 
 
+def test_common_strings_are_dealt_out_by_longer_ones(docs, nothing, texts, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CONTEXTS_OF_GRAM", 1)
+    test_repeated_strings_go_byte_by_byte(docs, nothing, texts)
+
+
 def test_repeated_strings_go_byte_by_byte(docs, nothing, texts):
     size = repeated_passages.LENGTH
     data = [(t or "").encode() for t in texts]
