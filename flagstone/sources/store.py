@@ -48,12 +48,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{workspace(spark)}/checkpoints")
 
 
-def _input_state(spark: SparkSession, tables_dir: str) -> str:
-    """Digest of the names, sizes and times of all files under ``tables_dir``, and of the year that ages count from."""
+def input_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of every file under ``path``."""
     jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    folder = jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, waiting = [str(date.today().year)], [(folder, "")]
+    found, waiting = [], [(folder, "")]
     while waiting:
         at, name = waiting.pop()
         for entry in files.listStatus(at):
@@ -62,6 +62,12 @@ def _input_state(spark: SparkSession, tables_dir: str) -> str:
                 waiting.append((entry.getPath(), inner))
             else:
                 found.append(f"{inner}:{entry.getLen()}:{entry.getModificationTime()}")
+    return found
+
+
+def _input_state(spark: SparkSession, tables_dir: str) -> str:
+    """Digest of the names, sizes and times of all files under ``tables_dir``, and of the year that ages count from."""
+    found = [str(date.today().year), *input_files(spark, tables_dir)]
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagstone.plans.aviation.quality import flag_flights
 from flagstone.plans.aviation.schemas import FLIGHTS_COLUMNS
-from flagstone.sources.store import lasting_path
+from flagstone.sources.store import input_files, is_complete, lasting_path
 from flagstone.sources.tables import all_text_schema, table_path
 
 # Files per micro-batch: a large backlog is consumed in bounded batches.
@@ -67,6 +67,31 @@ def run_flights_quality_stream(spark: SparkSession, source: str, sink: str, chec
     return spark.read.parquet(sink)
 
 
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    """Name, size and time of the files under ``path`` that Spark reads."""
+    return {f for f in input_files(spark, path) if "/_" not in f and "/." not in f}
+
+
+def _note_files(spark: SparkSession, files: set[str], folder: str) -> None:
+    if files:
+        spark.createDataFrame([(f,) for f in sorted(files)], "value string").coalesce(1).write.mode("append").text(f"{folder}/files")
+
+
+def _progress_folder(spark: SparkSession, root: str, files: set[str]) -> tuple[str, set[str]]:
+    """Folder of the progress to go on with, and the files noted there.
+
+    A stream knows files by their path alone. Once a noted file has changed or gone, a new folder starts.
+    """
+    number = 0
+    while is_complete(spark, f"{root}/{number + 1}/files"):
+        number += 1
+    if number:
+        noted = {r["value"] for r in spark.read.text(f"{root}/{number}/files").collect()}
+        if noted <= files:
+            return f"{root}/{number}", noted
+    return f"{root}/{number + 1}", set()
+
+
 def flights_quality_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the flights table of ``tables_dir`` through the audit into the stage store."""
     # A pattern that only the table's own path matches reads it whether it is a file or a folder of files.
@@ -75,10 +100,10 @@ def flights_quality_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Spread micro-batches only when the files scan as fewer partitions than there are cores.
     cores = spark.sparkContext.defaultParallelism
     spread_to = cores if spark.read.parquet(source).rdd.getNumPartitions() < cores else None
-    return run_flights_quality_stream(
-        spark,
-        source,
-        lasting_path(spark, tables_dir, "flights_flagged_stream"),
-        lasting_path(spark, tables_dir, "flights_flagged_stream_checkpoint"),
-        spread_to=spread_to,
-    )
+    files = _data_files(spark, path)
+    folder, noted = _progress_folder(spark, lasting_path(spark, tables_dir, "flights_flagged_streams"), files)
+    _note_files(spark, files - noted, folder)
+    flagged = run_flights_quality_stream(spark, source, f"{folder}/flagged", f"{folder}/checkpoint", spread_to=spread_to)
+    # Files that came or changed while the stream ran may have been read in either state.
+    _note_files(spark, _data_files(spark, path) - files, folder)
+    return flagged

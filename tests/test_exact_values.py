@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from flagstone.functions.numeric import exact_sum_round
@@ -59,6 +61,12 @@ def test_stream_reads_its_own_table_once(spark, scratch):
     assert flights_quality_stream(spark, scratch).count() == 2
 
 
+def test_stream_reads_a_replaced_table_anew(spark, scratch):
+    for rows in (2, 3):
+        pq.write_table(pa.table({c: ["1"] * rows for c in FLIGHTS_COLUMNS}), f"{scratch}/flights.parquet")
+        assert flights_quality_stream(spark, scratch).count() == rows
+
+
 def test_sql_over_the_cleansed_tables(spark, data_root):
     tables = f"{data_root}/sf0.001"
     expected = {}
