@@ -202,11 +202,17 @@ def fit(texts: list[str], languages: list[str], seed: int = 5) -> Tagger:
 
 
 def fit_on(docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = FIT_TEXTS) -> Tagger:
-    """Learn from about `per_language` labelled texts of each language, picked by a hash of the text."""
-    usable = docs.where(F.col(language).isNotNull() & (F.length(text) <= FIT_TEXT_CHARS)).select(F.col(text).alias("t"), F.col(language).alias("l"))
-    counts = usable.groupBy("l").count().withColumn("share", F.least(F.lit(1.0), per_language / F.col("count")))
-    draw = F.pmod(F.xxhash64("t"), F.lit(1_000_000)) / 1_000_000
-    rows = usable.join(F.broadcast(counts), "l").where(draw < F.col("share")).select("t", "l").collect()
+    """Learn from about `per_language` different labelled texts of each language, at least one, picked by a hash of the text.
+
+    A language that has only texts too long for fitting is learned from the start of one.
+    """
+    t, hashed = F.col(text), F.xxhash64(text)
+    usable = docs.where(F.col(language).isNotNull() & t.isNotNull()).select(
+        F.col(language).alias("l"), hashed.alias("h"), (F.length(t) > FIT_TEXT_CHARS).alias("long"), (F.pmod(hashed, F.lit(1_000_000)) / 1_000_000).alias("draw"), F.substring(t, 1, FIT_TEXT_CHARS).alias("t")
+    )
+    counts = usable.select("l", "h", "long", "draw").distinct().groupBy("l").agg(F.count_if(~F.col("long")).alias("n"), F.min(F.struct("long", "draw", "h")).alias("least"))
+    drawn = ~F.col("long") & (F.col("draw") * F.col("n") < per_language) | (F.col("h") == F.col("least.h"))
+    rows = usable.join(F.broadcast(counts), "l").where(drawn).groupBy("l", "h").agg(F.first("t").alias("t")).select("t", "l").collect()
     rows.sort()
     return fit([r["t"] for r in rows], [r["l"] for r in rows])
 
