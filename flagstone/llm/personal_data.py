@@ -1,13 +1,15 @@
 """Personal data and credentials in texts, found inside Spark.
 
 Patterns with exact checks find e-mail addresses, IP addresses, payment cards and
-phone numbers. On top, generous generators propose every token with a digit, an
-at sign or the start of an access key. Those in the format of a known credential are always redacted as `secret`.
-Boosted trees judge the others by their format and the text before them, against
-a threshold set on held-out candidates of all documents. The trees learn from
-candidates that the patterns, or the formats of known credentials, confirm. They
-are compiled into column expressions, so neither
-finding nor redacting runs any user function. Null texts are empty.
+phone numbers. On top, generous generators propose spans that may overlap: tokens
+with a digit or an at sign, digits in groups, account numbers, and what follows a
+word like password. Those in the format of a known credential or number are always
+redacted as `secret`. Boosted trees judge the others by their format and the text
+before them, against a threshold set on held-out candidates of all documents. The
+trees learn from candidates that the patterns, or the known formats, confirm. Of
+overlapping spans the one with the best score stays. The trees are compiled into
+column expressions, so neither finding nor redacting runs any user function. Null
+texts are empty.
 """
 
 from __future__ import annotations
@@ -31,6 +33,18 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE = r"(?<![^\x20\x09-\x0D\"'=,;])(?=[^\x20\x09-\x0D\"'=,;]*(?:[0-9@]|AKIA))[^\x20\x09-\x0D\"'=,;]+"
+PASSWORD = r"(?i:password|passwd|pwd|passphrase|secret)[\"']?(?:\x20{0,2}[:=]\x20{0,2}|\x20is\x20)[\"']?"
+#: Patterns of candidates, and what a text must contain to be searched for them.
+GENERATORS = [
+    (CANDIDATE, "[0-9@]|AKIA"),
+    (r"(?<![0-9A-Za-z+.])\(?[0-9]++\)?(?:[\x20/-]{1,2}+\(?[0-9]++\)?)++", r"[0-9]\)?[\x20/-]{1,2}\(?[0-9]"),
+    (r"(?<![0-9])[0-9]{3}([\x20-])[0-9]{2}\1[0-9]{4}(?![0-9])", r"[0-9][\x20-][0-9]{2}[\x20-][0-9]"),
+    (r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}\x20?[0-9A-Z]{4}(?:\x20?(?=[A-Z]{0,3}[0-9])[0-9A-Z]{4}){1,6}(?:\x20?[0-9]{1,3})?(?![0-9A-Za-z])", "[A-Z]{2}[0-9]{2}"),
+    (rf"(?<=[:=\x20\"'])(?<={PASSWORD})[^\x20\x09-\x0D\"',;]++", PASSWORD),
+]
+SOCIAL = r"^(?!000|666|9)[0-9]{3}([\x20-])(?!00)[0-9]{2}\1(?!0000)[0-9]{4}$"
+AREA_CODE = r"^\([0-9]{2,5}\)[\x20/-]{0,2}[0-9][0-9\x20/-]+$"
+PHONE_WORD = r"(?i)(?:phone|mobile|telefon|tel|fax)[^A-Za-z0-9]*$"
 CREDENTIAL = r"^(?:AKIA[0-9A-Z]{12,}|(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{14,})$"
 CONTEXT = r"(?i)(?:password|passwd|pwd|secret|token|key|credential|mail|phone|tel|card|ssn|iban)[^A-Za-z]*$"
 #: Documents whose candidates are used for fitting, at most about.
@@ -112,29 +126,45 @@ def _features(m: Column) -> dict[str, Column]:
 
 
 def candidates(text: Column) -> Column:
-    return let(_only(text, text.rlike("[0-9@]|AKIA")), lambda t: matches(t, CANDIDATE))
+    """Matches of all generators; they may overlap."""
+    found = lambda pattern, hint: let(_only(text, text.rlike(hint)), lambda t: matches(t, pattern))
+    return F.concat(*[found(*generator) for generator in GENERATORS])
 
 
 def _overlaps(m: Column, spans: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
 
 
+def _account(value: Column) -> Column:
+    """Whether the value is an international account number with the right check digits."""
+    plain = F.regexp_replace(value, r"\x20", "")
+    signs = F.filter(F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), ""), lambda c: c != "")
+    step = lambda rest, c: F.when(c <= "9", rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    return plain.rlike("^[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}$") & (F.aggregate(signs, F.lit(0), step) == 1)
+
+
 def _known(m: Column) -> Column:
-    """Whether a candidate has the format of a known credential."""
-    return F.regexp_replace(m["value"], r"^[^0-9A-Za-z]+|[^0-9A-Za-z]+$", "").rlike(CREDENTIAL)
+    """Whether a candidate has the format of a known credential or number, or follows a word like password."""
+    value, digits = m["value"], F.length(F.regexp_replace(m["value"], "[^0-9]", ""))
+    credential = F.regexp_replace(value, r"^[^0-9A-Za-z]+|[^0-9A-Za-z]+$", "").rlike(CREDENTIAL)
+    phone = value.rlike(AREA_CODE) & digits.between(9, 15) | value.rlike(r"^[0-9()\x20/-]+$") & digits.between(7, 15) & m["before"].rlike(PHONE_WORD)
+    stated = m["before"].rlike(r"[:=]\x20{0,2}[\"']?$") & m["before"].rlike(f"{PASSWORD}$") & (F.length(value) >= 4)
+    return credential | value.rlike(SOCIAL) | phone | stated | _account(value)
 
 
 def _examples(docs: DataFrame) -> DataFrame:
     """Features of all candidates, whether they are confirmed, and whether they are held out."""
-    texts = docs.select(F.coalesce(F.col("text"), F.lit("")).alias("text")).where(F.col("text").rlike("[0-9@]|AKIA"))
-    seen = texts.select(base_spans(F.col("text")).alias("spans"), F.explode(candidates(F.col("text"))).alias("m"))
-    sure = _overlaps(F.col("m"), F.col("spans")) | _known(F.col("m"))
+    texts = docs.select(F.coalesce(F.col("text"), F.lit("")).alias("text")).where(F.col("text").rlike(f"[0-9@]|AKIA|{PASSWORD}"))
+    span = lambda m: F.struct(F.lit("secret").alias("kind"), m["start"].alias("start"), m["end"].alias("end"))
+    judged = lambda found, spans: F.transform(found, lambda m: F.struct(m.alias("m"), _overlaps(m, spans).alias("sure")))
+    both = lambda found: let(F.concat(base_spans(F.col("text")), F.transform(F.filter(found, _known), span)), lambda spans: judged(found, spans))
+    seen = texts.select(F.explode(let(candidates(F.col("text")), both)).alias("c")).select("c.*")
     features = _features(F.col("m"))
-    return seen.select(*[c.alias(n) for n, c in features.items()], sure.cast("double").alias("label"), (F.pmod(F.xxhash64("m.value"), F.lit(5)) == 0).alias("aside"))
+    return seen.select(*[c.alias(n) for n, c in features.items()], F.col("sure").cast("double").alias("label"), (F.pmod(F.xxhash64("m.value"), F.lit(5)) == 0).alias("aside"))
 
 
 def fit(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Callable[[Column], Column]:
-    """Learn to judge candidates on about that many documents; returns the test of a candidate.
+    """Learn to judge candidates on about that many documents; returns the score of a candidate, 0 if it is not selected.
 
     A fifth of the candidates of all documents is held out and sets the threshold: the lowest score from
     which on the wanted precision holds. Without both kinds of candidates, or if no threshold is good enough, nothing is selected.
@@ -142,7 +172,7 @@ def fit(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Callable[[Column], C
     share = documents / max(documents, docs.count())
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
     rows = checkpointed(_examples(sample).where("not aside"))
-    never = lambda m: F.lit(False)
+    never = lambda m: F.lit(0.0)
     if rows.select("label").distinct().count() < 2:
         return never
     names = [n for n in rows.columns if n not in ("label", "aside")]
@@ -167,7 +197,9 @@ def fit(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Callable[[Column], C
             threshold = r["score"]
     if threshold is None:
         return never
-    return lambda m: let(F.struct(*[c.alias(x) for x, c in _features(m).items()]), lambda f: score({x: f[x] for x in names}) >= threshold - 0.005)
+    return lambda m: let(F.struct(*[c.alias(x) for x, c in _features(m).items()]), lambda f: let(
+        score({x: f[x] for x in names}) - (threshold - 0.005), lambda above: F.when(above >= 0, above + 1).otherwise(0.0)
+    ))
 
 
 def find(text: Column, judge: Callable[[Column], Column]) -> Column:
@@ -175,8 +207,13 @@ def find(text: Column, judge: Callable[[Column], Column]) -> Column:
     text = F.coalesce(text, F.lit(""))
 
     def both(base: Column) -> Column:
-        chosen = F.filter(candidates(text), lambda m: ~_overlaps(m, base) & (_known(m) | judge(m)))
-        added = F.transform(chosen, lambda m: F.struct(F.lit("secret").alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+        free = F.filter(candidates(text), lambda m: ~_overlaps(m, base))
+        score = lambda m: F.when(_known(m), 1e6 + m["end"] - m["start"]).otherwise(judge(m).cast("double"))
+        scored = F.filter(F.transform(free, lambda m: F.struct(score(m).alias("score"), m["start"].alias("start"), m["end"].alias("end"))), lambda m: m["score"] > 0)
+        none = F.array().cast("array<struct<score:double,start:int,end:int>>")
+        best = F.aggregate(F.sort_array(scored, asc=False), none, lambda done, m: F.when(_overlaps(m, done), done).otherwise(F.concat(done, F.array(m))))
+        placed = F.sort_array(F.transform(best, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))))
+        added = F.transform(placed, lambda m: F.struct(F.lit("secret").alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
         return F.struct(base.alias("base"), added.alias("added"))
 
     return let(base_spans(text), both)
