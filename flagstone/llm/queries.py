@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import byte_bpe, fingerprints, language_crf, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_passages, wavelet
+from flagstone.llm import byte_bpe, fingerprints, language_crf, lexical_search, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_passages, similar_hashes, wavelet
 from flagstone.llm.arrow import documents
 from flagstone.sources.store import workspace
 from flagstone.sources.tables import table_path
@@ -114,3 +114,15 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("f.base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base, every = personal_data.as_text(F.col("f.base")), personal_data.as_text(F.concat("f.base", "f.added"))
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(base, 256).alias("base_sha256"), every.alias("spans"))
+
+
+def similar_hash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity hash of every document and the smallest id among those that close hashes link it to."""
+    found = similar_hashes.groups(documents(spark, tables_dir, "doc_id", "text"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("hash")), 16, "0").alias("fingerprint"), F.col("group_id").alias("component_id"))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return lexical_search.search(documents(spark, tables_dir, "doc_id", "text"), items)
