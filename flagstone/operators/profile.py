@@ -1,7 +1,6 @@
 """Table profiles: shape, missing cells, sentinel tokens.
 
-Every profile is one aggregate over the table (one scan), whose single
-result row is turned into one output row per column.
+Every profile reads the table once and has one output row per column.
 """
 
 from __future__ import annotations
@@ -50,6 +49,25 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def sentinel_profile(df: DataFrame, token: str = "?") -> DataFrame:
-    """Per column: ``missing``, the cells exactly equal to ``token`` (text read)."""
-    aggs = [F.count_if(F.col(c).cast("string") == F.lit(token)).alias(f"missing_{i}") for i, c in enumerate(df.columns)]
-    return _per_column(df.agg(*aggs), df.columns, ["missing"])
+    """Per column: ``missing``, the cells exactly equal to ``token`` (text read).
+
+    Cells with the token are listed by column and counted, so the plan does not grow into
+    one wide aggregate for tables with very many columns.
+    """
+    cells = F.array(*[F.when(F.col(f"`{c}`").cast("string") == F.lit(token), F.lit(i)) for i, c in enumerate(df.columns)])
+    counts = df.select(F.explode(F.array_compact(cells)).alias("place")).groupBy("place").agg(F.count("*").alias("n"))
+    names = df.sparkSession.createDataFrame([*enumerate(df.columns)], "place int, column string")
+    return names.join(counts, "place", "left").select("column", F.coalesce("n", F.lit(0)).alias("missing"))
+
+
+def column_listing(df: DataFrame) -> DataFrame:
+    """Per column: ``column, position`` (from 1), ``type``, ``rows`` of the table and ``nulls`` among them."""
+    counts = df.agg(F.count("*").alias("rows"), *[F.count(F.col(f"`{c}`")).alias(f"n_{i}") for i, c in enumerate(df.columns)])
+    lines = [
+        F.struct(
+            F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString()).alias("type"),
+            F.col("rows").alias("rows"), (F.col("rows") - F.col(f"n_{i}")).alias("nulls"),
+        )
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return counts.select(F.inline(F.array(*lines)))

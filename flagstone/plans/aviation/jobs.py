@@ -3,9 +3,8 @@
 Each job takes the Spark session and the folder holding the raw tables.
 Stage outputs (flagged tables, cleansed tables, the star) are written to the
 stage store and read back by later stages, so a report never recomputes the
-cleansing and the star is built once for all reports. A stage is built once
-per application; ``rebuild=True`` replaces it (a frame read from the old
-output before that should not be used afterwards). Each report job runs
+cleansing and the star is built once for all reports. A stage is built again
+when its input has changed or with ``rebuild=True``. Each report job runs
 the report of the same name in ``reports`` over the stored star (or, for the
 issue reports, over the flag star built from the stored audits).
 """
@@ -13,9 +12,12 @@ issue reports, over the flag star built from the stored audits).
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagstone.operators.profile import column_listing
 from flagstone.plans.aviation import reports
 from flagstone.plans.aviation.cleanse import cleanse_airports, cleanse_flights, cleanse_planes
 from flagstone.plans.aviation.quality import (
@@ -27,7 +29,7 @@ from flagstone.plans.aviation.quality import (
 )
 from flagstone.plans.aviation.repair_audit import class_domains, planes_repair_audit, repair_audit
 from flagstone.plans.aviation.star import build_quality_star, build_star, key_integrity
-from flagstone.sources.store import stage_path, stored
+from flagstone.sources.store import published, stage, stored
 from flagstone.sources.views import sql_view
 from flagstone.sources.tables import scan_text_table, spread, table_path
 
@@ -48,19 +50,19 @@ def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airports_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Flag the raw airports and store the flagged table."""
-    return stored(spark, stage_path(spark, tables_dir, "airports_flagged"),
+    return stored(spark, stage(spark, tables_dir, "airports_flagged", "airports"),
                   lambda: flag_airports(raw_table(spark, tables_dir, "airports")), rebuild)
 
 
 def planes_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Flag the raw planes and store the flagged table."""
-    return stored(spark, stage_path(spark, tables_dir, "planes_flagged"),
+    return stored(spark, stage(spark, tables_dir, "planes_flagged", "planes"),
                   lambda: flag_planes(raw_table(spark, tables_dir, "planes")), rebuild)
 
 
 def flights_quality_audit(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Flag the raw flights with the eleven time and route flags and store them."""
-    return stored(spark, stage_path(spark, tables_dir, "flights_flagged"),
+    return stored(spark, stage(spark, tables_dir, "flights_flagged", "flights"),
                   lambda: flag_flights(raw_flights(spark, tables_dir)), rebuild)
 
 
@@ -103,20 +105,20 @@ def interval_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airports_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Cleanse the raw airports and store the result."""
-    return stored(spark, stage_path(spark, tables_dir, "airports_clean"),
+    return stored(spark, stage(spark, tables_dir, "airports_clean", "airports"),
                   lambda: cleanse_airports(raw_table(spark, tables_dir, "airports")), rebuild)
 
 
 def planes_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False, as_of_year: int | None = None) -> DataFrame:
     """Cleanse the raw planes and store the result (ages against ``as_of_year``, default this year)."""
     name = "planes_clean" if as_of_year is None else f"planes_clean_as_of_{as_of_year}"
-    return stored(spark, stage_path(spark, tables_dir, name),
+    return stored(spark, stage(spark, tables_dir, name, "planes"),
                   lambda: cleanse_planes(raw_table(spark, tables_dir, "planes"), as_of_year), rebuild)
 
 
 def flights_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Cleanse the raw flights and store the result."""
-    return stored(spark, stage_path(spark, tables_dir, "flights_clean"),
+    return stored(spark, stage(spark, tables_dir, "flights_clean", "flights"),
                   lambda: cleanse_flights(raw_table(spark, tables_dir, "flights"), spread_rows=True), rebuild)
 
 
@@ -128,7 +130,7 @@ def flight_star(spark: SparkSession, tables_dir: str, rebuild: bool = False) ->
             planes_cleanse(spark, tables_dir, rebuild=False),
             airports_cleanse(spark, tables_dir, rebuild=False),
         )
-    return stored(spark, stage_path(spark, tables_dir, "flight_star"), build, rebuild)
+    return stored(spark, stage(spark, tables_dir, "flight_star", "flights", "planes", "airports"), build, rebuild)
 
 
 def flight_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,6 +168,36 @@ def star_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Stages that later programs read, by the name of the job that builds each: its place in the store.
+PUBLISHED = {
+    "airports_quality_audit": "airports_flagged",
+    "planes_quality_audit": "planes_flagged",
+    "flights_quality_audit": "flights_flagged",
+    "airports_cleanse": "airports_clean",
+    "planes_cleanse": "planes_clean",
+    "flights_cleanse": "flights_clean",
+}
+
+
+def publish_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the flagged and cleansed tables up to date and list their columns as a later program reads them.
+
+    Such a program gets a table by its stage with ``published_stage``. Columns:
+    stage, column, position, type, rows of the table and nulls among them.
+    """
+    builders = (airports_quality_audit, planes_quality_audit, flights_quality_audit, airports_cleanse, planes_cleanse, flights_cleanse)
+    listed = []
+    for build in builders:
+        build(spark, tables_dir)
+        listed.append(column_listing(published_stage(spark, tables_dir, build.__name__)).select(F.lit(build.__name__).alias("stage"), "*"))
+    return reduce(DataFrame.unionByName, listed)
+
+
+def published_stage(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The current table of a published stage, built by this program or an earlier one."""
+    return published(spark, tables_dir, PUBLISHED[name])
+
+
 # --- flight reports --------------------------------------------------------
 
 def airports_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:

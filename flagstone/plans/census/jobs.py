@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagstone.plans.census import reports
 from flagstone.plans.census.cleanse import CENSUS_SCHEMA, cleanse_census
-from flagstone.sources.store import stage_path, stored
+from flagstone.sources.store import stage, stored
 from flagstone.sources.tables import cast_by_name, scan_parquet, table_path
 
 
@@ -26,7 +26,7 @@ def census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def census_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Recode the census and store the result."""
-    return stored(spark, stage_path(spark, tables_dir, "census_clean"), lambda: census(spark, tables_dir), rebuild)
+    return stored(spark, stage(spark, tables_dir, "census_clean", "census"), lambda: census(spark, tables_dir), rebuild)
 
 
 def workclass_income(spark: SparkSession, tables_dir: str) -> DataFrame:

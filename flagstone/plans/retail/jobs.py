@@ -12,7 +12,7 @@ from flagstone.operators.profile import null_profile
 from flagstone.operators.quality import apply_rules, code_counts
 from flagstone.plans.retail import reports
 from flagstone.plans.retail.lines import LINE_COLUMNS, cleanse_lines, retail_rules, typed_lines
-from flagstone.sources.store import stage_path, stored
+from flagstone.sources.store import stage, stored
 from flagstone.sources.tables import scan_text_table, spread, table_path
 
 
@@ -28,7 +28,7 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagged_lines(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Raw lines with the six rule flags, stored for later stages."""
-    return stored(spark, stage_path(spark, tables_dir, "invoice_lines_flagged"),
+    return stored(spark, stage(spark, tables_dir, "invoice_lines_flagged", "invoice_lines"),
                   lambda: apply_rules(raw_lines(spark, tables_dir), retail_rules()), rebuild)
 
 
@@ -44,7 +44,7 @@ def retail_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retail_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Typed, filled lines with sale value, stored."""
-    return stored(spark, stage_path(spark, tables_dir, "invoice_lines_clean"),
+    return stored(spark, stage(spark, tables_dir, "invoice_lines_clean", "invoice_lines"),
                   lambda: cleanse_lines(spread(raw_lines(spark, tables_dir))), rebuild)
 
 

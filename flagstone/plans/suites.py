@@ -4,7 +4,7 @@ Each suite persists its shared input once per application (the flight
 star, the cleansed lines, the recoded census, the typed communities; an
 input already built by an earlier job is reused), then runs every report
 against that stored table and writes each result as Parquet under
-``reports/<suite>/<report>`` in the stage store (``stage_path``). It returns
+``reports/<suite>/<report>`` in the stage store (``lasting_path``). It returns
 one row per report: ``report string, rows bigint, columns int``.
 """
 
@@ -27,7 +27,7 @@ from flagstone.plans.retail import jobs as retail_jobs
 from flagstone.plans.retail import reports as retail_reports
 from flagstone.plans.retail.lines import retail_rules, typed_lines
 from flagstone.plans.shape import table_shapes
-from flagstone.sources.store import stage_path, stored, write_table
+from flagstone.sources.store import lasting_path, stage, stored, write_table
 
 SUMMARY_SCHEMA = "report string, rows bigint, columns int"
 
@@ -35,7 +35,7 @@ SUMMARY_SCHEMA = "report string, rows bigint, columns int"
 def _run(spark: SparkSession, tables_dir: str, suite: str, reports: list[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
     summary = []
     for name, make in reports:
-        path = stage_path(spark, tables_dir, f"reports/{suite}/{name}")
+        path = lasting_path(spark, tables_dir, f"reports/{suite}/{name}")
         write_table(make(), path, replace=True)
         written = spark.read.parquet(path)
         summary.append((name, written.count(), len(written.columns)))
@@ -81,7 +81,7 @@ def retail_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged = retail_jobs.flagged_lines(spark, tables_dir)
     retail_jobs.retail_cleanse(spark, tables_dir)
     # The typed lines are persisted once and every sales report reads them.
-    lines = stored(spark, stage_path(spark, tables_dir, "invoice_lines_typed"), lambda: typed_lines(raw))
+    lines = stored(spark, stage(spark, tables_dir, "invoice_lines_typed", "invoice_lines"), lambda: typed_lines(raw))
     reports: list[tuple[str, Callable[[], DataFrame]]] = [
         ("shape", lambda: table_shapes(spark, tables_dir, ["invoice_lines"])),
         ("null_profile", lambda: null_profile(raw)),
@@ -112,7 +112,7 @@ def census_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crime_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentinel profile of the raw communities, then the twelve community reports."""
     raw = community_jobs.raw_communities(spark, tables_dir)
-    typed = stored(spark, stage_path(spark, tables_dir, "communities_typed"),
+    typed = stored(spark, stage(spark, tables_dir, "communities_typed", "communities"),
                    lambda: community_reports.type_communities(raw))
     reports: list[tuple[str, Callable[[], DataFrame]]] = [
         ("sentinel_profile", lambda: sentinel_profile(raw, community_jobs.SENTINEL)),

@@ -1,15 +1,13 @@
-"""The stage store: where jobs persist the tables they hand to later stages.
-
-Stage outputs live in the shared folder the cluster names in
-``spark.checkpoint.dir``, so every executor can read them and a lost
-executor never takes a stage's result with it. Outputs are grouped by input
-location and by the state of the input files (names, sizes and times), so a
-later program on the same input finds and shares the stages already built,
-and changed input leads to new ones beside them. Readers of an earlier state
-are not disturbed; its folders can be removed once nobody needs them.
-
-Spark commits a Parquet write as one job, so a stopped run leaves no committed
-partial table, and rerunning it leaves exactly one complete output.
+"""The stage store: where jobs persist the tables they hand to later stages and programs.
+
+Every stage has one lasting place in the shared folder that the cluster names in
+``spark.checkpoint.dir``, so that each executor and every later program finds it.
+A place holds up to two versions of its table, side by side. A new version is written
+where the older of the two was and becomes the current one when Spark commits it.
+Until then, and if the run stops midway, readers get the version before.
+
+A version notes the state of the input tables it was made from. Stages are built
+again only when one of their own input tables has changed.
 """
 
 from __future__ import annotations
@@ -18,9 +16,13 @@ import hashlib
 import re
 import threading
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flagstone.sources.tables import table_path
 
 
 class StoreNotConfigured(RuntimeError):
@@ -48,44 +50,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{workspace(spark)}/checkpoints")
 
 
-def input_files(spark: SparkSession, path: str) -> list[str]:
-    """Name, size and time of every file under ``path``."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, waiting = [], [(folder, "")]
-    while waiting:
-        at, name = waiting.pop()
-        for entry in files.listStatus(at):
-            inner = f"{name}/{entry.getPath().getName()}"
-            if entry.isDirectory():
-                waiting.append((entry.getPath(), inner))
-            else:
-                found.append(f"{inner}:{entry.getLen()}:{entry.getModificationTime()}")
-    return found
+class Stage(NamedTuple):
+    """Where a stage's table lies, and the state of the input it is to be made from."""
+
+    path: str
+    state: str
+
+
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """file: path, size and time of every file that Spark reads under ``path``. Spark lists large folders in parallel."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(F.concat_ws(":", "path", "length", F.unix_micros("modificationTime")).alias("file"))
 
 
-def _input_state(spark: SparkSession, tables_dir: str) -> str:
-    """Digest of the names, sizes and times of all files under ``tables_dir``, and of the year that ages count from."""
-    found = [str(date.today().year), *input_files(spark, tables_dir)]
-    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+def _table_state(spark: SparkSession, path: str) -> str:
+    """What changes when a file of the table at ``path`` does."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place)
+    if status.isFile():
+        return f"{status.getLen()}:{status.getModificationTime()}"
+    digest = F.sum(F.xxhash64("file").cast("decimal(38,0)"))
+    return ":".join(map(str, input_files(spark, path).agg(F.count("*"), digest).first()))
 
 
 def lasting_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Path of an output that grows with its input, the same for every state of the tables in ``tables_dir``."""
+    """Path of an output that stays the same for every state of the tables in ``tables_dir``."""
     norm = tables_dir.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", norm.split("/")[-1] or "tables")
     digest = hashlib.sha1(norm.encode()).hexdigest()[:12]
     return f"{workspace(spark)}/flagstone/{tag}-{digest}/{name}"
 
 
-def stage_root(spark: SparkSession, tables_dir: str) -> str:
-    """Folder holding every stage output derived from the tables in ``tables_dir`` as they are now."""
-    return lasting_path(spark, tables_dir, f"state-{_input_state(spark, tables_dir)}")
-
-
-def stage_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{stage_root(spark, tables_dir)}/{name}"
+def stage(spark: SparkSession, tables_dir: str, name: str, *tables: str) -> Stage:
+    """The stage ``name`` made from those ``tables`` as they are now, and from the year, which ages count from."""
+    states = [f"{t}:{_table_state(spark, table_path(tables_dir, t))}" for t in tables]
+    digest = hashlib.sha1("\n".join([str(date.today().year), *states]).encode()).hexdigest()[:16]
+    return Stage(lasting_path(spark, tables_dir, name), digest)
 
 
 def write_table(
@@ -134,8 +134,10 @@ def hold_until_written(df: DataFrame) -> DataFrame:
 
 _locks: dict[str, threading.RLock] = {}
 _locks_guard = threading.Lock()
-# Stage outputs already read in this application, by path.
-_read: dict[str, DataFrame] = {}
+# Current versions already read in this application, by path: version and table.
+_read: dict[str, tuple[dict, DataFrame]] = {}
+
+SLOTS = ("a", "b")
 
 
 def _lock_for(path: str) -> threading.RLock:
@@ -143,27 +145,50 @@ def _lock_for(path: str) -> threading.RLock:
         return _locks.setdefault(path, threading.RLock())
 
 
-def stored(spark: SparkSession, path: str, build, rebuild: bool = False) -> DataFrame:
-    """Read the stage output at ``path``, building it with ``build()`` first if needed.
+def _current(spark: SparkSession, path: str) -> tuple[dict, DataFrame] | None:
+    """The newest complete version at ``path``: its slot, number and input state; and its table."""
+    versions = []
+    for slot in SLOTS:
+        if is_complete(spark, f"{path}/{slot}"):
+            table = spark.read.parquet(f"{path}/{slot}")
+            versions.append((table.schema.fields[0].metadata | {"slot": slot}, table))
+    return max(versions, key=lambda v: v[0]["version"], default=None)
+
 
-    ``build`` returns the DataFrame to persist; it runs when the output is
-    absent or incomplete, or when ``rebuild`` is set. Callers on several
-    threads of one application build a given output one at a time. A path
-    stands for one state of the input, so the table read after a build is
-    reused until the next rebuild. Helper frames
-    persisted while building (group statistics) are released after the write.
+def stored(spark: SparkSession, where: Stage | str, build, rebuild: bool = False) -> DataFrame:
+    """Read the table of a stage, building it with ``build()`` first if needed.
+
+    ``build`` returns the DataFrame to persist; it runs when there is no complete
+    version, when the one there is was made from another state of the input, or when
+    ``rebuild`` is set. A frame read before stays readable until the version after
+    the next is written. A plain path stands for an input that does not change.
+    Callers on several threads of one application build a given stage one at a time.
+    Helper frames persisted while building (group statistics) are released after the write.
     """
+    path, state = (where, "") if isinstance(where, str) else where
     with _lock_for(path):
-        if not rebuild and path in _read:
-            return _read[path]
-        if rebuild or not is_complete(spark, path):
+        now = _read.get(path) or _current(spark, path)
+        if rebuild or now is None or now[0]["state"] != state:
+            slot = SLOTS[now is not None and now[0]["slot"] == SLOTS[0]]
+            note = {"version": now[0]["version"] + 1 if now else 1, "state": state}
             outer = getattr(_held, "frames", None)
             _held.frames = []
             try:
-                write_table(build(), path, replace=True)
+                table = build()
+                first = table.columns[0]
+                write_table(table.withMetadata(first, table.schema[first].metadata | note), f"{path}/{slot}", replace=True)
             finally:
                 for frame in _held.frames:
                     frame.unpersist()
                 _held.frames = outer
-        _read[path] = spark.read.parquet(path)
-        return _read[path]
+            now = note | {"slot": slot}, spark.read.parquet(f"{path}/{slot}")
+        _read[path] = now
+        return now[1]
+
+
+def published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The current version of the stage ``name`` over ``tables_dir``, as any program with the same shared folder finds it."""
+    found = _current(spark, lasting_path(spark, tables_dir, name))
+    if found is None:
+        raise FileNotFoundError(f"no complete version of {name} for {tables_dir}")
+    return found[1]

@@ -67,18 +67,8 @@ def run_flights_quality_stream(spark: SparkSession, source: str, sink: str, chec
     return spark.read.parquet(sink)
 
 
-def _data_files(spark: SparkSession, path: str) -> set[str]:
-    """Name, size and time of the files under ``path`` that Spark reads."""
-    return {f for f in input_files(spark, path) if "/_" not in f and "/." not in f}
-
-
-def _note_files(spark: SparkSession, files: set[str], folder: str) -> None:
-    if files:
-        spark.createDataFrame([(f,) for f in sorted(files)], "value string").coalesce(1).write.mode("append").text(f"{folder}/files")
-
-
-def _progress_folder(spark: SparkSession, root: str, files: set[str]) -> tuple[str, set[str]]:
-    """Folder of the progress to go on with, and the files noted there.
+def _progress_folder(spark: SparkSession, root: str, files: DataFrame) -> tuple[str, DataFrame]:
+    """Folder of the progress to go on with, and those of the files that are not noted there yet.
 
     A stream knows files by their path alone. Once a noted file has changed or gone, a new folder starts.
     """
@@ -86,10 +76,10 @@ def _progress_folder(spark: SparkSession, root: str, files: set[str]) -> tuple[s
     while is_complete(spark, f"{root}/{number + 1}/files"):
         number += 1
     if number:
-        noted = {r["value"] for r in spark.read.text(f"{root}/{number}/files").collect()}
-        if noted <= files:
-            return f"{root}/{number}", noted
-    return f"{root}/{number + 1}", set()
+        noted = spark.read.text(f"{root}/{number}/files").toDF("file")
+        if noted.join(files, "file", "left_anti").isEmpty():
+            return f"{root}/{number}", files.join(noted, "file", "left_anti")
+    return f"{root}/{number + 1}", files
 
 
 def flights_quality_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,10 +90,13 @@ def flights_quality_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Spread micro-batches only when the files scan as fewer partitions than there are cores.
     cores = spark.sparkContext.defaultParallelism
     spread_to = cores if spark.read.parquet(source).rdd.getNumPartitions() < cores else None
-    files = _data_files(spark, path)
-    folder, noted = _progress_folder(spark, lasting_path(spark, tables_dir, "flights_flagged_streams"), files)
-    _note_files(spark, files - noted, folder)
+    root = lasting_path(spark, tables_dir, "flights_flagged_streams")
+    folder, new = _progress_folder(spark, root, input_files(spark, path))
+    if not new.isEmpty():
+        new.write.mode("append").text(f"{folder}/files")
     flagged = run_flights_quality_stream(spark, source, f"{folder}/flagged", f"{folder}/checkpoint", spread_to=spread_to)
     # Files that came or changed while the stream ran may have been read in either state.
-    _note_files(spark, _data_files(spark, path) - files, folder)
+    again, more = _progress_folder(spark, root, input_files(spark, path))
+    if again == folder and not more.isEmpty():
+        more.write.mode("append").text(f"{folder}/files")
     return flagged

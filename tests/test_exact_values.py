@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from flagstone.functions.numeric import exact_sum_round
@@ -12,7 +13,8 @@ from flagstone.plans.aviation import jobs
 from flagstone.plans.aviation.cleanse import cleanse_flights
 from flagstone.plans.aviation.schemas import FLIGHTS_COLUMNS
 from flagstone.plans.retail.lines import LINE_COLUMNS, parse_invoice_date, typed_lines
-from flagstone.sources.store import stage_path, stored
+from flagstone.sources import store
+from flagstone.sources.store import published, stage, stored
 from flagstone.streaming.flights_quality import flights_quality_stream
 
 
@@ -41,15 +43,34 @@ def test_sums_of_huge_values_fall_back_to_doubles(spark):
     assert dict(sums.groupBy("k").agg(exact_sum_round("x")).collect()) == {"a": 1e30, "b": 2.68, "c": None}
 
 
-def test_changed_input_gives_a_new_stage_and_unchanged_input_the_same(spark, scratch):
+def test_only_changed_input_replaces_a_stage(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/t.parquet")
-    build = lambda: spark.read.parquet(f"{scratch}/t.parquet")
-    first = stage_path(spark, scratch, "copy")
-    assert stored(spark, first, build).count() == 3 and stage_path(spark, scratch, "copy") == first
-    assert spark.sparkContext.applicationId not in first
-    spark.range(2).write.mode("append").parquet(f"{scratch}/t.parquet")
-    assert stored(spark, stage_path(spark, scratch, "copy"), build).count() == 5
-    assert spark.read.parquet(first).count() == 3
+    builds = []
+    build = lambda: builds.append(1) or spark.read.parquet(f"{scratch}/t.parquet")
+    copy = lambda: stored(spark, stage(spark, scratch, "copy", "t"), build)
+    first = copy()
+    spark.range(9).write.parquet(f"{scratch}/other.parquet")
+    assert copy().count() == 3 and len(builds) == 1
+    assert spark.sparkContext.applicationId not in stage(spark, scratch, "copy", "t").path
+    for rows in (5, 7, 9):
+        spark.range(2).write.mode("append").parquet(f"{scratch}/t.parquet")
+        assert copy().count() == published(spark, scratch, "copy").count() == rows
+        if rows == 5:
+            assert first.count() == 3  # readers of the version before are not disturbed
+
+
+def test_a_stopped_build_leaves_the_earlier_table(spark, scratch):
+    where = stage(spark, scratch, "copy")
+    stored(spark, where, lambda: spark.range(3))
+    stops = lambda: spark.range(8).select(F.assert_true(F.col("id") < 6).isNull().alias("id"))
+    for _ in range(2):
+        with pytest.raises(Exception):
+            stored(spark, where, stops, rebuild=True)
+        store._read.clear()  # as another program starts
+        assert published(spark, scratch, "copy").count() == 3
+    assert stored(spark, where, lambda: spark.range(4), rebuild=True).count() == 4
+    store._read.clear()
+    assert published(spark, scratch, "copy").count() == 4
 
 
 def test_stream_reads_its_own_table_once(spark, scratch):

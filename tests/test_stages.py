@@ -51,6 +51,19 @@ def test_stream_survives_restart_without_loss_or_repeats(spark, sf001, scratch):
     flights.unpersist()
 
 
+def test_published_stages_are_listed_as_a_later_program_reads_them(spark, sf001):
+    found = av.publish_stages(spark, sf001).collect()
+    assert len({r["stage"] for r in found}) == 6
+    for name in av.PUBLISHED:
+        table = av.published_stage(spark, sf001, name)
+        rows = table.collect()
+        want = [
+            (name, f.name, i, f.dataType.simpleString(), len(rows), sum(r[i - 1] is None for r in rows))
+            for i, f in enumerate(table.schema.fields, 1)
+        ]
+        assert sorted(tuple(r) for r in found if r["stage"] == name) == sorted(want)
+
+
 def test_star_is_built_with_broadcast_joins(spark, sf001):
     plan = _plan(av.flight_star(spark, sf001, rebuild=False).where(F.lit(True)))
     assert "CartesianProduct" not in plan
