@@ -28,6 +28,7 @@ from flagstone.plans.aviation.quality import (
     flag_planes,
 )
 from flagstone.plans.aviation.repair_audit import class_domains, planes_repair_audit, repair_audit
+from flagstone.plans.aviation.rotations import delay_chain
 from flagstone.plans.aviation.star import build_quality_star, build_star, key_integrity
 from flagstone.sources.store import published, stage, stored
 from flagstone.sources.views import sql_view
@@ -159,6 +160,11 @@ def derived_class_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def aircraft_delay_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleansed flight with the delay its aircraft came in with and the part of it that it passed on."""
+    return delay_chain(flights_cleanse(spark, tables_dir))
+
+
 def star_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, unmatched and repeated keys per join role of the star, on the raw keys."""
     return key_integrity(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagstone.plans.census import reports
+from flagstone.plans.census import income_model, reports
 from flagstone.plans.census.cleanse import CENSUS_SCHEMA, cleanse_census
 from flagstone.sources.store import stage, stored
 from flagstone.sources.tables import cast_by_name, scan_parquet, table_path
@@ -29,6 +29,16 @@ def census_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False)
     return stored(spark, stage(spark, tables_dir, "census_clean", "census"), lambda: census(spark, tables_dir), rebuild)
 
 
+def predicted_incomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test part of the census with the predicted chance of earning over 50K."""
+    return income_model.predicted_incomes(typed_census(spark, tables_dir))
+
+
+def income_predictions_right(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the test part whose income is predicted right, beside the share of its commonest class."""
+    return income_model.right_predictions(predicted_incomes(spark, tables_dir))
+
+
 def workclass_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.workclass_income(census(spark, tables_dir))
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flagstone.operators.profile import sentinel_profile
-from flagstone.plans.communities import reports
+from flagstone.plans.communities import rate_model, reports
 from flagstone.plans.communities.reports import type_communities
-from flagstone.sources.tables import scan_text_table, table_path
+from flagstone.sources.tables import scan_csv_lines, scan_text_table, table_path
 
 SENTINEL = "?"
 
@@ -31,6 +31,22 @@ def communities(spark: SparkSession, tables_dir: str, columns: list[str] | None
     return type_communities(raw.select(columns) if columns else raw)
 
 
+def predicted_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every community with the violent crime rate that a model of the other folds predicts."""
+    return rate_model.predicted_rates(communities(spark, tables_dir))
+
+
+def rate_prediction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the predicted rates, for each fold and overall, beside that of predicting the mean."""
+    return rate_model.prediction_errors(predicted_rates(spark, tables_dir))
+
+
+def communities_from_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The typed communities of a CSV export, and apart from them its malformed lines."""
+    rows, broken = scan_csv_lines(spark, path)
+    return type_communities(rows), broken
+
+
 KEYS = ["state", "communityname"]
 
 

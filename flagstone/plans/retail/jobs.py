@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagstone.operators.profile import null_profile
 from flagstone.operators.quality import apply_rules, code_counts
-from flagstone.plans.retail import reports
+from flagstone.plans.retail import baskets, reports
 from flagstone.plans.retail.lines import LINE_COLUMNS, cleanse_lines, retail_rules, typed_lines
 from flagstone.sources.store import stage, stored
 from flagstone.sources.tables import scan_text_table, spread, table_path
@@ -48,6 +48,11 @@ def retail_cleanse(spark: SparkSession, tables_dir: str, rebuild: bool = False)
                   lambda: cleanse_lines(spread(raw_lines(spark, tables_dir))), rebuild)
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the five products most often sold on the same invoices."""
+    return baskets.bought_together(raw_lines(spark, tables_dir))
+
+
 def gift_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.gift_total(lines(spark, tables_dir))
 

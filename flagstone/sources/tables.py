@@ -48,6 +48,20 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return cast_by_name(scan_csv_raw(spark, path), schema)
 
 
+def scan_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A CSV with a header row, as text: the rows, and apart from them the lines with too few or too many cells.
+
+    Such a line would otherwise give rows with shifted or missing cells. It is returned as written, in a column ``line``.
+    """
+    names = scan_csv_raw(spark, path).columns
+    schema = all_text_schema([*names, "line"])
+    # Spark counts the cells of a line only if it reads all of its columns.
+    read = spark.read.schema(schema).option("header", True).option("columnNameOfCorruptRecord", "line").option("columnPruning", False)
+    # Nor does it allow a query of malformed lines alone, such as a count; so another column is always looked at.
+    lines = read.csv(path).where(F.length(F.concat_ws("", "line", F.col(f"`{names[0]}`"))) >= 0)
+    return lines.where("line IS NULL").select([F.col(f"`{n}`") for n in names]), lines.where("line IS NOT NULL").select("line")
+
+
 def cast_by_name(
     df: DataFrame,
     schema: T.StructType,

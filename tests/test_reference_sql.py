@@ -15,6 +15,8 @@ from flagstone.plans.communities import jobs as co
 from flagstone.plans.communities import sql as co_sql
 from flagstone.plans.retail import jobs as re_
 from flagstone.plans.retail import sql as re_sql
+from flagstone.plans.aviation.rotations import DELAY_CHAIN_SQL
+from flagstone.plans.retail.baskets import BOUGHT_TOGETHER_SQL
 from flagstone.streaming import flights_quality
 
 CASES = [
@@ -37,6 +39,8 @@ CASES = [
     (av.flights_repair_audit, av_sql.REPAIR_AUDIT),
     (av.planes_repair_check, av_sql.PLANES_REPAIR_AUDIT),
     (av.derived_class_domains, av_sql.DERIVED_CLASS_DOMAINS),
+    (av.aircraft_delay_chain, DELAY_CHAIN_SQL),
+    (re_.bought_together, BOUGHT_TOGETHER_SQL),
     (av.airports_by_region, av_sql.AIRPORTS_BY_REGION),
     (av.max_alt_difference, av_sql.MAX_ALT_DIFFERENCE),
     (av.mean_delay, av_sql.MEAN_DELAY),

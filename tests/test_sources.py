@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flagstone.operators.aggregate import ranked, top_per_group
+from flagstone.plans.communities.jobs import communities_from_csv
 from flagstone.sources.store import is_complete, stored, write_table
 from flagstone.sources.tables import cast_by_name, scan_csv_raw, scan_csv_typed, spread
 from flagstone.sources.views import sql_view
@@ -35,6 +36,18 @@ def test_cast_by_name_uses_given_parsers(spark):
     assert [r[0] for r in cast_by_name(df, schema, strict).collect()] == [None, 7]
 
 
+def test_malformed_csv_lines_are_kept_apart(spark, scratch):
+    header, good = "state,communityname,fold,population", "9,\"Port, view\",3,0.2"
+    for name, lines in {"a": [header, good, "9,Short,3", "?,Odd,x,?"], "b": [header, "9,Long,3,0.1,7", good]}.items():
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write("\n".join(lines) + "\n")
+    rows, broken = communities_from_csv(spark, scratch)
+    assert [f.dataType.simpleString() for f in rows.schema] == ["int", "string", "int", "double"]
+    assert sorted(map(tuple, rows.collect()), key=str) == [(9, "Port, view", 3, 0.2)] * 2 + [(None, "Odd", None, None)]
+    assert {r["line"] for r in broken.collect()} == {"9,Short,3", "9,Long,3,0.1,7"}
+    assert rows.count() == 3 and broken.count() == 2
+
+
 def test_single_file_sink_and_stored_rebuild(spark, scratch):
     path = f"{scratch}/one"
     write_table(spark.range(0, 50).repartition(4), path, files=1)
