@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagstone.llm import pieces
-from flagstone.llm.arrow import checkpointed, text_udf
+from flagstone.llm.arrow import checkpointed, free_name, text_udf
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -251,7 +251,8 @@ def without_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     first = rows.groupBy("root").agg(F.min("row").alias("first"))
     rows = rows.join(first, "root").select("row", (F.col("row") == F.col("first")).alias("kept"), "n")
     rows = checkpointed(rows.where("n > 1 or not kept"))
-    keyed = docs.withColumn("_row", _row())
-    others = keyed.join(rows.select(F.col("row").alias("_row")), "_row", "left_anti")
-    repeated = keyed.join(rows.where("kept").select(F.col("row").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    key = free_name(docs, "_row")
+    keyed = docs.withColumn(key, _row())
+    others = keyed.join(rows.select(F.col("row").alias(key)), key, "left_anti")
+    repeated = keyed.join(rows.where("kept").select(F.col("row").alias(key)), key, "left_semi").dropDuplicates([key])
     return others.unionByName(repeated).select(docs.columns)

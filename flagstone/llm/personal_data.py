@@ -4,12 +4,13 @@ Patterns with exact checks find e-mail addresses, IP addresses, payment cards an
 phone numbers. On top, generous generators propose spans that may overlap: tokens
 with a digit or an at sign, digits in groups, account numbers, and what follows a
 word like password. Those in the format of a known credential or number are always
-redacted as `secret`. Boosted trees judge the others by their format and the text
-before them, against a threshold set on held-out candidates of all documents. The
-trees learn from candidates that the patterns, or the known formats, confirm. Of
-overlapping spans the one with the best score stays. The trees are compiled into
-column expressions, so neither finding nor redacting runs any user function. Null
-texts are empty.
+redacted as `secret`; hex digits after a word like commit or checksum never are, and a
+number in groups needs a word that says what it is. Boosted trees judge the others by
+their format and the text before them, against a threshold set on held-out candidates
+of all documents. The trees learn from candidates that the patterns, or the known
+formats, confirm. Of overlapping spans the one with the best score stays. The trees are
+compiled into column expressions, so neither finding nor redacting runs any user
+function. Null texts are empty.
 """
 
 from __future__ import annotations
@@ -43,6 +44,11 @@ GENERATORS = [
     (rf"(?<=[:=\x20\"'])(?<={PASSWORD})[^\x20\x09-\x0D\"',;]++", PASSWORD),
 ]
 SOCIAL = r"^(?!000|666|9)[0-9]{3}([\x20-])(?!00)[0-9]{2}\1(?!0000)[0-9]{4}$"
+#: Before a number in the format of a social security number, but with spaces in it.
+NUMBER_WORD = r"(?i)(?<![a-z])(?:ssn|social|security|insurance|tax|id|number|no)[^A-Za-z0-9]*$"
+HEX = r"^[0-9a-f]{14,}$"
+#: Before hex digits that identify a file or a version and are no secret.
+HARMLESS = r"(?i)(?:commit|revision|checksum|digest|hash|sha-?[0-9]*|md5|etag|blob|tree|parent)(?:sum)?[^A-Za-z0-9]{0,4}$"
 AREA_CODE = r"^\([0-9]{2,5}\)[\x20/-]{0,2}[0-9][0-9\x20/-]+$"
 PHONE_WORD = r"(?i)(?:phone|mobile|telefon|tel|fax)[^A-Za-z0-9]*$"
 CREDENTIAL = r"^(?:AKIA[0-9A-Z]{12,}|(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{14,})$"
@@ -76,7 +82,7 @@ def matches(text: Column, pattern: str) -> Column:
         sizes = lambda gaps: F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
         return let(gaps, lambda gaps: let(_running(sizes(gaps)), lambda before: F.transform(found, lambda m, i: let(
             F.get(before, i) + F.length(F.get(gaps, i)),
-            lambda start: F.struct(start.alias("start"), (start + F.length(m)).alias("end"), m.alias("value"), F.substring(F.get(gaps, i), -40, 40).alias("before")),
+            lambda start: F.struct(start.alias("start"), (start + F.length(m)).alias("end"), m.alias("value"), F.substring(F.concat(F.coalesce(F.get(found, i - 1), F.lit("")), F.get(gaps, i)), -40, 40).alias("before")),
         ))))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
@@ -149,7 +155,8 @@ def _known(m: Column) -> Column:
     credential = F.regexp_replace(value, r"^[^0-9A-Za-z]+|[^0-9A-Za-z]+$", "").rlike(CREDENTIAL)
     phone = value.rlike(AREA_CODE) & digits.between(9, 15) | value.rlike(r"^[0-9()\x20/-]+$") & digits.between(7, 15) & m["before"].rlike(PHONE_WORD)
     stated = m["before"].rlike(r"[:=]\x20{0,2}[\"']?$") & m["before"].rlike(f"{PASSWORD}$") & (F.length(value) >= 4)
-    return credential | value.rlike(SOCIAL) | phone | stated | _account(value)
+    social = value.rlike(SOCIAL) & (value.contains("-") | m["before"].rlike(NUMBER_WORD))
+    return credential | social | phone | stated | _account(value)
 
 
 def _examples(docs: DataFrame) -> DataFrame:
@@ -207,7 +214,8 @@ def find(text: Column, judge: Callable[[Column], Column]) -> Column:
     text = F.coalesce(text, F.lit(""))
 
     def both(base: Column) -> Column:
-        free = F.filter(candidates(text), lambda m: ~_overlaps(m, base))
+        harmless = lambda m: m["before"].rlike(HARMLESS) & F.regexp_replace(m["value"], r"^[^0-9A-Za-z]+|[^0-9A-Za-z]+$", "").rlike(HEX)
+        free = F.filter(candidates(text), lambda m: ~_overlaps(m, base) & ~harmless(m))
         score = lambda m: F.when(_known(m), 1e6 + m["end"] - m["start"]).otherwise(judge(m).cast("double"))
         scored = F.filter(F.transform(free, lambda m: F.struct(score(m).alias("score"), m["start"].alias("start"), m["end"].alias("end"))), lambda m: m["score"] > 0)
         none = F.array().cast("array<struct<score:double,start:int,end:int>>")

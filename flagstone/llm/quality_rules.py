@@ -36,23 +36,17 @@ BASE = ("n_words", "repeat_words_percent")
 def _repeat_words(tokens: Column, window: int = 3) -> Column:
     """Words in windows of `window` words that occur twice or more.
 
-    Each window is a number with its hash above its position; sorting brings equal windows together.
+    Sorting the hashes of the windows, each with its place, brings equal windows together.
     """
-    count = F.size(tokens)
-    bits = F.ceil(F.log2(count + 1)).cast("int")
-    starts = F.slice(tokens, 1, F.greatest(count - window + 1, F.lit(0)))
-
-    def keyed(bits: Column) -> Column:
-        key = F.transform(starts, lambda w, i: F.call_function("shiftleft", F.xxhash64(w, *[F.get(tokens, i + k) for k in range(1, window)]), bits).bitwiseOR(i.cast("bigint")))
-        same = lambda a, b: F.coalesce(F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0, F.lit(False))
-        repeated = lambda keys: F.filter(keys, lambda x, i: same(x, F.get(keys, i - 1)) | same(x, F.get(keys, i + 1)))
-        at = lambda keys: F.sort_array(F.transform(repeated(keys), lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1)))
-        covered = lambda places: F.aggregate(
-            F.transform(places, lambda p, i: F.least(F.lit(window), F.coalesce(F.get(places, i + 1) - p, F.lit(window)))), F.lit(0).cast("bigint"), lambda a, b: a + b
-        )
-        return let(F.sort_array(key), lambda keys: let(at(keys), covered))
-
-    return let(bits, keyed)
+    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - window + 1, F.lit(0)))
+    hashes = F.transform(starts, lambda w, i: F.struct(F.xxhash64(w, *[F.get(tokens, i + k) for k in range(1, window)]).alias("hash"), i.alias("place")))
+    same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
+    repeated = lambda keys: F.filter(keys, lambda x, i: same(x, F.get(keys, i - 1)) | same(x, F.get(keys, i + 1)))
+    at = lambda keys: F.sort_array(F.transform(repeated(keys), lambda x: x["place"]))
+    covered = lambda places: F.aggregate(
+        F.transform(places, lambda p, i: F.least(F.lit(window), F.coalesce(F.get(places, i + 1) - p, F.lit(window)))), F.lit(0).cast("bigint"), lambda a, b: a + b
+    )
+    return let(F.sort_array(hashes), lambda keys: let(at(keys), covered))
 
 
 def measures(text: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm import pieces
-from flagstone.llm.arrow import checkpointed, text_or_empty, text_udf
+from flagstone.llm.arrow import checkpointed, free_name, text_or_empty, text_udf
 
 LENGTH = 200
 #: Lengths of k-grams, each for the contexts that are too many under the one before; the last is a whole window.
@@ -235,12 +235,13 @@ def without_repeats(docs: DataFrame, name: str = "_repeats", readable: bool = Fa
 
     readable: keep text instead of bytes; characters of which only some bytes are left go.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(keyed.select(F.col("_key").alias("key"), text_or_empty()))
-    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("_spans")).withColumnRenamed("key", "_key")
+    key, found = free_name(docs, "_key"), free_name(docs, "_spans")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    spans = repeated_spans(keyed.select(F.col(key).alias("key"), text_or_empty()))
+    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias(found)).withColumnRenamed("key", key)
 
     @F.arrow_udf(returnType=f"n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if readable else 'binary'}")
     def kept(text: pa.Array, spans: pa.Array) -> pa.Array:
         return _kept(text, spans, readable)
 
-    return keyed.join(spans, "_key", "left").withColumn(name, kept("text", "_spans")).drop("_key", "_spans")
+    return keyed.join(spans, key, "left").withColumn(name, kept("text", found)).drop(key, found)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagstone.llm import near_duplicates, packing, personal_data, quality_model, repeated_passages
+from flagstone.llm.arrow import free_name
 from flagstone.llm.queries import GOOD_ENOUGH, SEQUENCE_TOKENS, vocabulary
 from flagstone.sources.tables import table_path
 
@@ -34,16 +35,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur more than once in the corpus from every text."""
-    found = repeated_passages.without_repeats(docs, readable=True)
-    text = F.when(F.col("_repeats.n_removed") > 0, F.col("_repeats.kept")).otherwise(F.col("text"))
+    name = free_name(docs, "_repeats")
+    found = repeated_passages.without_repeats(docs, name, readable=True)
+    text = F.when(F.col(f"{name}.n_removed") > 0, F.col(f"{name}.kept")).otherwise(F.col("text"))
     return _with_text(found, text, docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data and credentials by their kind."""
     judge = personal_data.fit(docs)
-    found = docs.withColumn("_found", personal_data.find(F.col("text"), judge))
-    return _with_text(found, personal_data.redact(F.col("text"), F.concat("_found.base", "_found.added")), docs.columns)
+    name = free_name(docs, "_found")
+    found = docs.withColumn(name, personal_data.find(F.col("text"), judge))
+    return _with_text(found, personal_data.redact(F.col("text"), F.concat(f"{name}.base", f"{name}.added")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -38,9 +38,9 @@ class PieceIds:
         if len(new):
             self._add(values[new], pieces.spans(points, begin[first[new]], end[first[new]]))
         place = self.places[np.searchsorted(self.keys, values)][codes]
-        offsets = np.array(self.offsets, np.int64)
+        offsets = np.asarray(self.offsets)  # a view, which must not outlive this call, as arrays in use can't grow
         counts = offsets[place + 1] - offsets[place]
-        ids = np.array(self.ids, np.uint32)[pieces.gather(offsets[place], counts)]
+        ids = np.asarray(self.ids)[pieces.gather(offsets[place], counts)]
         total = np.concatenate([[0], np.cumsum(counts)])
         return ids, total[np.searchsorted(begin, starts)]
 
