@@ -43,7 +43,7 @@ PLANE_TYPE_LABELS = {
     "Rotorcraft": "ROTORCRAFT",
 }
 # Manufacturer aliases, first match wins: (how to match, text, canonical name).
-# "exact" compares the whole name; "pattern" is an unanchored regular expression.
+# "exact" compares the whole name; "pattern" is a regular expression for its start.
 MANUFACTURER_ALIASES = [
     ("exact", "AIRBUS INDUSTRIE", "AIRBUS"),
     ("exact", "BOMBARDIER INC", "BOMBARDIER"),
@@ -111,7 +111,7 @@ def type_planes(raw: DataFrame) -> DataFrame:
 def _manufacturer(c: Column) -> Column:
     expr = None
     for how, text, canonical in MANUFACTURER_ALIASES:
-        test = c == F.lit(text) if how == "exact" else c.rlike(text)
+        test = c == F.lit(text) if how == "exact" else c.rlike(f"^{text}")
         expr = F.when(test, F.lit(canonical)) if expr is None else expr.when(test, F.lit(canonical))
     return expr.otherwise(c)
 

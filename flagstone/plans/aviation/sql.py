@@ -171,10 +171,10 @@ SELECT tailnum, year_filled::INTEGER AS year,
             WHEN 'Rotorcraft' THEN 'ROTORCRAFT' END AS type,
   CASE WHEN manufacturer = 'AIRBUS INDUSTRIE' THEN 'AIRBUS'
        WHEN manufacturer = 'BOMBARDIER INC' THEN 'BOMBARDIER'
-       WHEN regexp_matches(manufacturer, 'MCDONNELL DOUGLAS...') THEN 'MCDONNELL DOUGLAS'
+       WHEN regexp_matches(manufacturer, '^MCDONNELL DOUGLAS...') THEN 'MCDONNELL DOUGLAS'
        WHEN manufacturer = 'CIRRUS DESIGN CORP' THEN 'CIRRUS'
        WHEN manufacturer = 'BARKER JACK L' THEN 'BARKER JACK'
-       WHEN regexp_matches(manufacturer, 'ROBINSON HELICOPT...') THEN 'ROBINSON HELICOPTER'
+       WHEN regexp_matches(manufacturer, '^ROBINSON HELICOPT...') THEN 'ROBINSON HELICOPTER'
        WHEN manufacturer = 'GULFSTREAM AEROSPACE' THEN 'GULFSTREAM'
        ELSE manufacturer END AS manufacturer,
   trim(regexp_replace(model, '\\([^()]*\\)', '', 'g')) AS model,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flagstone.functions.numeric import exact_sum_round
 from flagstone.functions.text import integer, is_blank, is_letters, number
 from flagstone.plans.aviation import jobs
-from flagstone.plans.aviation.cleanse import cleanse_flights
-from flagstone.plans.aviation.schemas import FLIGHTS_COLUMNS
+from flagstone.plans.aviation.cleanse import cleanse_flights, cleanse_planes
+from flagstone.plans.aviation.schemas import FLIGHTS_COLUMNS, PLANES_COLUMNS
 from flagstone.plans.retail.lines import LINE_COLUMNS, parse_invoice_date, typed_lines
 from flagstone.sources import store
 from flagstone.sources.store import published, stage, stored
@@ -30,6 +30,14 @@ def test_final_line_end_is_not_ignored(spark):
     assert [tuple(r) for r in found] == [(False, False, None, None, None)] * 2
 
 
+def test_maker_names_are_matched_from_their_start(spark):
+    wanted = {"MCDONNELL DOUGLAS CORPORATION": "MCDONNELL DOUGLAS", "OLD MCDONNELL DOUGLAS CO": None, "ROBINSON HELICOPTER CO": "ROBINSON HELICOPTER", "J ROBINSON HELICOPTERS": None}
+    rows = [(f"N{i}", name, *["1"] * (len(PLANES_COLUMNS) - 2)) for i, name in enumerate(wanted)]
+    names = ["tailnum", "manufacturer", *[c for c in PLANES_COLUMNS if c not in ("tailnum", "manufacturer")]]
+    found = {r["tailnum"]: r["manufacturer"] for r in cleanse_planes(spark.createDataFrame(rows, names), 2014).collect()}
+    assert found == {f"N{i}": clean or name for i, (name, clean) in enumerate(wanted.items())}
+
+
 def test_extreme_flights_do_not_end_the_job(spark):
     usual = dict(year="2013", month="1", day="2", dep_time="NA", arr_time="NA", dep_delay="0", arr_delay="0", carrier="AA", tailnum="N1", flight="1", origin="PDX", dest="SEA", air_time="50", distance="100", hour="9", minute="5")
     rows = [usual, usual | {"minute": "100"}, usual | {"distance": "2147483647", "air_time": "2147483600"}]
