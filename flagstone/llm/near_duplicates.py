@@ -8,8 +8,8 @@ is kept. Two texts agree in a coordinate with a probability of their weighted
 Jaccard similarity. Texts that agree in all coordinates of a band are compared
 exactly with the most central texts of that band's group, which joins the obvious
 copies into classes. What is left in different classes of a group is compared in
-full: first by signature, in blocks that are dealt out over all tasks, then exactly
-where the signatures allow the wanted similarity.
+full, in blocks that are dealt out over all tasks: the shingles that two texts share
+are counted for a whole block at once, by a matrix product.
 
 Texts of one to four words have themselves as their only shingle. Null or blank
 texts are alike to nothing. Texts with the same shingles are one before any
@@ -27,16 +27,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagstone.llm import pieces
-from flagstone.llm.arrow import checkpointed, free_name, text_udf
+from flagstone.llm.arrow import checkpointed, free_name, give_back_memory, text_udf
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
 #: Texts of each bucket that all its others are compared with first.
 CENTRES = 3
-#: Texts on each side of a block of comparisons, about, and signatures compared at once.
-BLOCK = 512
-PAIRS_AT_ONCE = 1 << 18
+#: Shingles on each side of a block of comparisons, about; each text counts as TEXT_COST more.
+BLOCK = 1 << 17
+TEXT_COST = 128
+#: Different shingles of a block that are counted at once.
+COLUMNS = 4096
 LOWEST_STRIPE = -6
 
 
@@ -104,7 +106,7 @@ def signatures(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, row
 
 
 def marks(texts: pa.Array) -> pa.StructArray:
-    """Hash of each text's shingle set, a hash for each band of its signature, and a byte of each dart; nulls without words."""
+    """Hash of each text's shingle set, and one for each band of its signature; nulls without words."""
     found, owner = shingles(texts)
     rows = len(texts)
     counts = np.bincount(owner, minlength=rows)
@@ -115,8 +117,7 @@ def marks(texts: pa.Array) -> pa.StructArray:
     bands = pieces.mix(pieces.span_hashes(signature, at, at + BAND_ROWS) + (at // BAND_ROWS % BANDS).astype(np.uint64)).view(np.int64)
     blank = counts == 0
     lists = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * BANDS), pa.array(bands))
-    darts = pa.array([row.tobytes() for row in signature.astype(np.uint8).reshape(rows, -1)], pa.binary())
-    return pa.StructArray.from_arrays([pa.array(same, mask=blank), lists, darts], ["same", "bands", "darts"])
+    return pa.StructArray.from_arrays([pa.array(same, mask=blank), lists], ["same", "bands"])
 
 
 def shingle_lists(texts: pa.Array) -> pa.ListArray:
@@ -151,63 +152,86 @@ def _row() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
 
 
-def _alike(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs from both sides of each block, of different classes, whose signatures agree in `least` darts."""
+def _shared(columns: np.ndarray, owner: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Number of shingles that each text of the left side shares with each one of the right.
+
+    columns and owner: number of each shingle and its text; left: whether a text is on the left.
+    """
+    place = np.where(left, np.cumsum(left), np.cumsum(~left)) - 1
+    on_left = left[owner]
+    total = np.zeros((left.sum(), (~left).sum()), np.float32)
+    both = np.intersect1d(columns[on_left], columns[~on_left])
+    for start in range(0, len(both), COLUMNS):
+        some = both[start : start + COLUMNS]
+        at = np.minimum(np.searchsorted(some, columns), len(some) - 1)
+        sides = []
+        for side, rows in ((on_left, total.shape[0]), (~on_left, total.shape[1])):
+            hit = side & (some[at] == columns)
+            table = np.zeros((rows, len(some)), np.float32)
+            table[place[owner[hit]], at[hit]] = 1
+            sides.append(table)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def _alike(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between the sides of each block, of different classes; rows arrive ordered by block."""
+
+    def settle(block: pa.Table) -> pa.RecordBatch:
+        left, same, root = (block[c].to_numpy() for c in ("left", "same", "root"))
+        lists = block["s"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        both = _shared(lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), left).astype(np.float64)
+        enough = both >= similarity * (sizes[left][:, None] + sizes[~left] - both)
+        a, b = np.nonzero(enough & (root[left][:, None] != root[~left]))
+        a, b = same[left][a], same[~left][b]
+        return pa.RecordBatch.from_pydict({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            sides = []
-            for name in ("left", "right"):
-                lists = batch.column(name)
-                same, root, darts = lists.flatten().flatten()
-                darts = np.frombuffer(b"".join(darts.to_pylist()), np.uint8).reshape(-1, BANDS * BAND_ROWS)
-                sides.append((lists.value_lengths().to_numpy(), same.to_numpy(), root.to_numpy(), darts))
-            (sizes, same, root, darts), (others, same2, root2, darts2) = sides
-            first, count = np.repeat(np.cumsum(sizes) - sizes, others), np.repeat(sizes, others)
-            done = np.cumsum(count)
-            start = 0
-            while start < len(count):
-                stop = max(start + 1, int(np.searchsorted(done, done[start] - count[start] + PAIRS_AT_ONCE, side="right")))
-                a, b = pieces.gather(first[start:stop], count[start:stop]), np.repeat(np.arange(start, stop), count[start:stop])
-                apart = root[a] != root2[b]
-                a, b = a[apart], b[apart]
-                near = (darts[a] == darts2[b]).sum(1) >= least
-                a, b = same[a[near]], same2[b[near]]
-                yield pa.RecordBatch.from_pydict({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-                start = stop
+            table = pa.Table.from_batches([*waiting, batch])
+            place = np.stack([table[c].to_numpy() for c in ("band", "i", "j")])
+            edges = np.append(0, np.flatnonzero((place[:, 1:] != place[:, :-1]).any(0)) + 1)
+            for start, stop in zip(edges, edges[1:]):
+                yield settle(table.slice(start, stop - start))
+            waiting = table.slice(edges[-1]).to_batches()
+        if waiting:
+            yield settle(pa.Table.from_batches(waiting))
+        give_back_memory()
 
     return run
 
 
-def _remaining(members: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) in one bucket but in different classes whose signatures allow the similarity.
+def _remaining(members: DataFrame, listed: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between texts in one bucket but in different classes.
 
     All texts of a bucket meet those outside its largest class, in blocks of bounded size.
     """
-    known = sets.select("same", "darts").join(roots, "same", "left").select("same", F.coalesce("root", "same").alias("root"), "darts")
+    known = listed.select("same", (F.size("s") + TEXT_COST).alias("cost")).join(roots, "same", "left").withColumn("root", F.coalesce("root", "same"))
     members = checkpointed(members.where(F.col("n") > CENTRES + 1).select("band", "same").join(known, "same"))
-    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
-    sizes = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    sizes = sizes.where("n > largest.n").select("band", F.col("largest.root").alias("main"), blocks(F.col("n")).alias("high"), blocks(F.col("n") - F.col("largest.n")).alias("wide"))
-    dealt = members.join(sizes, "band")
-    text = F.struct("same", "root", "darts")
+    sizes = members.groupBy("band", "root").agg(F.sum("cost").alias("cost"))
+    sizes = sizes.groupBy("band").agg(F.sum("cost").alias("cost"), F.max(F.struct("cost", "root")).alias("largest"))
+    blocks = lambda cost: F.ceil(cost / BLOCK).cast("int")
+    sizes = sizes.where("cost > largest.cost").select("band", F.col("largest.root").alias("main"), blocks(F.col("cost")).alias("high"), blocks(F.col("cost") - F.col("largest.cost")).alias("wide"))
+    dealt = members.drop("cost").join(sizes, "band").join(listed, "same")
     place = lambda count: F.pmod(F.xxhash64("same"), count).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    left = dealt.where("root <> main").select("band", every("high").alias("i"), place(F.col("wide")).alias("j"), text.alias("left"), F.lit(None).alias("right"))
-    right = dealt.select("band", place(F.col("high")).alias("i"), every("wide").alias("j"), F.lit(None).alias("left"), text.alias("right"))
-    met = left.unionByName(right).groupBy("band", "i", "j").agg(F.collect_list("left").alias("left"), F.collect_list("right").alias("right"))
-    size = BANDS * BAND_ROWS
-    least = size * similarity - 4 * (size * similarity * (1 - similarity)) ** 0.5  # four standard deviations below the mean
-    return met.select("left", "right").mapInArrow(_alike(least), "a bigint, b bigint").distinct()
+    left = dealt.where("root <> main").select("band", every("high").alias("i"), place(F.col("wide")).alias("j"), F.lit(True).alias("left"), "same", "root", "s")
+    right = dealt.select("band", place(F.col("high")).alias("i"), every("wide").alias("j"), F.lit(False).alias("left"), "same", "root", "s")
+    met = left.unionByName(right).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    return met.mapInArrow(_alike(similarity), "a bigint, b bigint").distinct()
 
 
-def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs (a, b) of shingle sets that have at least the similarity."""
-    wanted = pairs.select(F.col("a").alias("same")).union(pairs.select("b")).distinct()
+def _shingles_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """same and s, the shingles, of the wanted shingle sets."""
     texts = docs.select(_row().alias("row"), "text").join(sets.select("same", "row").join(wanted, "same", "left_semi"), "row")
     listed = texts.select("same", text_udf(shingle_lists, "array<int>")("text").alias("s"))
-    listed = checkpointed(listed.groupBy("same").agg(F.first("s").alias("s")))
+    return checkpointed(listed.groupBy("same").agg(F.first("s").alias("s")))
+
+
+def _links(listed: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) of shingle sets that have at least the similarity."""
     near = pairs.join(listed.select(F.col("same").alias("b"), F.col("s").alias("t")), "b").join(listed.withColumnRenamed("same", "a"), "a")
     both = F.size(F.array_intersect("s", "t"))
     return checkpointed(near.where(both >= similarity * (F.size("s") + F.size("t") - both)).select("a", "b"))
@@ -215,9 +239,9 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: float
 
 def _grouped(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Row key, id and shingle set of all docs; and the class of each shingle set: same, root."""
-    marked = docs.select(_row().alias("row"), text_udf(marks, "same bigint, bands array<bigint>, darts binary")("text").alias("m"))
+    marked = docs.select(_row().alias("row"), text_udf(marks, "same bigint, bands array<bigint>")("text").alias("m"))
     marked = checkpointed(marked.select("row", "m.*"))
-    sets = marked.where("same is not null").groupBy("same").agg(F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("darts").alias("darts"))
+    sets = marked.where("same is not null").groupBy("same").agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
     sets = checkpointed(sets)
     banded = sets.select("same", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -228,11 +252,12 @@ def _grouped(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     centres = weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CENTRES).select("band", F.col("same").alias("centre"))
     pairs = members.join(centres, "band").where("same <> centre")
     pairs = checkpointed(pairs.select(F.greatest("same", "centre").alias("a"), F.least("same", "centre").alias("b")).distinct())
-    links = _links(docs, sets, pairs, similarity)
+    listed = _shingles_of(docs, sets, members.select("same").distinct())
+    links = _links(listed, pairs, similarity)
     roots = components(links).withColumnRenamed("node", "same")
-    rest = checkpointed(_remaining(members, sets, roots, similarity).join(pairs, ["a", "b"], "left_anti"))
+    rest = checkpointed(_remaining(members, listed, roots, similarity))
     if not rest.isEmpty():
-        roots = components(links.unionByName(_links(docs, sets, rest, similarity))).withColumnRenamed("node", "same")
+        roots = components(links.unionByName(rest)).withColumnRenamed("node", "same")
     return marked.select("row", "same"), sets.select("same").join(roots, "same", "left").select("same", F.coalesce("root", "same").alias("root"))
 
 
