@@ -42,14 +42,14 @@ def family_counts(df: DataFrame, flag_cols: list[str], families: list[str]) -> D
     """Rows per (flag, family) that occurs; a code's family is its first letter.
 
     Codes whose first letter is not in ``families``, and NULL codes, are left
-    out. Returns ``flag string, family string, rows bigint``.
+    out. Returns ``flag string, family string, rows bigint``. Rows are first counted by
+    the letters of all their flags together, of which there are few combinations.
     """
-    pairs = _pairs(df, flag_cols, lambda c: F.substring(c, 1, 1))
-    return (
-        pairs.where(F.col("value").isin(families))
-        .groupBy("flag", F.col("value").alias("family"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    letter = lambda c: F.rpad(F.coalesce(F.substring(c, 1, 1), F.lit("")), 1, "-")
+    rows = df.groupBy(F.concat(*map(letter, flag_cols)).alias("letters")).agg(F.count(F.lit(1)).alias("rows"))
+    flags = [F.struct(F.lit(c).alias("flag"), F.substring("letters", i, 1).alias("family")) for i, c in enumerate(flag_cols, 1)]
+    pairs = rows.select("rows", F.inline(F.array(*flags))).where(F.col("family").isin(families))
+    return pairs.groupBy("flag", "family").agg(F.sum("rows").alias("rows"))
 
 
 def family_rows(df: DataFrame, flag_cols: list[str], family: str) -> DataFrame:
