@@ -10,7 +10,9 @@ matches them. Ranges are inclusive. The first matching check wins.
 Every text cell that a check reads as a number is parsed once per row into
 a helper column (``__n_<column>``); the rules compare the helpers, and the
 helpers are dropped after flagging. Parsing is a pattern match, so doing it
-once instead of once per check keeps the projection cheap.
+once instead of once per check keeps the projection cheap. It also keeps the
+code that Spark generates for a rule set small: the JVM never compiles a method
+of more than 8000 bytes, and the flags of a large table then take several times as long.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagstone.functions.clock import clock_hour_text, clock_minute_text
 from flagstone.functions.rules import Rule
 from flagstone.functions.text import has_run, is_letters, is_missing, number
 from flagstone.operators.quality import apply_rules
@@ -53,7 +54,13 @@ NUMERIC_CHECKED = {
     "planes": ["year", "engines", "seats", "speed"],
     "flights": ["year", "month", "day", "hour", "minute", "air_time", "distance"],
 }
-CLOCK_COLUMNS = ["dep_time", "arr_time"]
+# A clock text that is not 3 or 4 characters long, or whose hour (all but the last two
+# characters) or minute is a number outside 0-24 or 0-60. Parts that are no numbers pass.
+BAD_CLOCK = (
+    r"(?s)^(.{0,2}|.{5,}"
+    r"|(2[5-9]|[3-9][0-9]|-[1-9]).."
+    r"|.{1,2}(6[1-9]|[7-9][0-9]|-[1-9]))\z"
+)
 
 
 def _n(c: str) -> Column:
@@ -63,12 +70,7 @@ def _n(c: str) -> Column:
 
 def number_helpers(table: str) -> dict[str, Column]:
     """Helper columns holding each numerically checked column parsed once."""
-    helpers = {f"__n_{c}": number(c) for c in NUMERIC_CHECKED[table]}
-    if table == "flights":
-        for c in CLOCK_COLUMNS:
-            helpers[f"__n_{c}_hour"] = number(clock_hour_text(c))
-            helpers[f"__n_{c}_minute"] = number(clock_minute_text(c))
-    return helpers
+    return {f"__n_{c}": number(c) for c in NUMERIC_CHECKED[table]}
 
 
 def with_rules(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
@@ -136,15 +138,6 @@ def planes_rules() -> list[Rule]:
     ]
 
 
-def _bad_clock(c: str) -> Column:
-    t = F.col(c)
-    return (
-        (F.length(t) < 3) | (F.length(t) > 4)
-        | _outside_col(_n(f"{c}_hour"), 0, 24)
-        | _outside_col(_n(f"{c}_minute"), 0, 60)
-    )
-
-
 def _outside_col(n: Column, lo: float, hi: float) -> Column:
     return (n < lo) | (n > hi)
 
@@ -164,7 +157,7 @@ def flights_time_rules() -> list[Rule]:
         ]),
         Rule("qa_dep_arr_time", [
             ("MD", is_missing("dep_time")), ("MA", is_missing("arr_time")),
-            ("FD", _bad_clock("dep_time") | _bad_clock("arr_time")),
+            ("FD", F.col("dep_time").rlike(BAD_CLOCK) | F.col("arr_time").rlike(BAD_CLOCK)),
         ]),
         Rule("qa_dep_arr_delay", [("MD", is_missing("dep_delay")), ("MA", is_missing("arr_delay"))]),
     ]

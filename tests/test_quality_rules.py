@@ -5,6 +5,8 @@ All rows are invented for the tests.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from flagstone.plans.aviation.quality import flag_airports, flag_flights, flag_planes
@@ -164,3 +166,19 @@ def test_retail_rules_and_counts(spark):
     assert counts[("qa_description", "M")] == 2
     assert ("qa_quantity", "F") not in counts
     assert sum(v for (f, _), v in counts.items() if f == "qa_country") == 4
+
+
+def test_flight_clock_texts(spark):
+    good = ["000", "2460", "1 5", "-000", "NA:x", "9.5"]
+    bad = ["1", "NA", "12345", "2500", "1261", "-100", "12-1", "999"]
+    flagged = flag_flights(_frame(spark, FLIGHTS_COLUMNS, [_flight(arr_time=t) for t in good + bad]))
+    codes = {r["arr_time"]: r["qa_dep_arr_time"] for r in flagged.collect()}
+    assert codes == dict.fromkeys(good) | dict.fromkeys(bad, "FD")
+
+
+def test_flight_flags_stay_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    path = str(tmp_path / "flights")
+    _frame(spark, FLIGHTS_COLUMNS, [_flight()]).write.parquet(path)
+    flag_flights(spark.read.parquet(path)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
