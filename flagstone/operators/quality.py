@@ -38,15 +38,23 @@ def code_counts(df: DataFrame, rules: list[Rule], include_null: bool = False) ->
     return pairs.groupBy("flag", F.col("value").alias("code")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def family_letters(df: DataFrame, flag_cols: list[str]) -> DataFrame:
+    """Rows per combination of the first letters of all flags, of which there are few: ``letters string, rows bigint``.
+
+    A NULL or empty code counts as ``-``.
+    """
+    letter = lambda c: F.rpad(F.coalesce(F.substring(c, 1, 1), F.lit("")), 1, "-")
+    return df.groupBy(F.concat(*map(letter, flag_cols)).alias("letters")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def family_counts(df: DataFrame, flag_cols: list[str], families: list[str]) -> DataFrame:
     """Rows per (flag, family) that occurs; a code's family is its first letter.
 
     Codes whose first letter is not in ``families``, and NULL codes, are left
-    out. Returns ``flag string, family string, rows bigint``. Rows are first counted by
-    the letters of all their flags together, of which there are few combinations.
+    out. Returns ``flag string, family string, rows bigint``. Several counts over one ``df``
+    read it once while its ``family_letters`` are persisted.
     """
-    letter = lambda c: F.rpad(F.coalesce(F.substring(c, 1, 1), F.lit("")), 1, "-")
-    rows = df.groupBy(F.concat(*map(letter, flag_cols)).alias("letters")).agg(F.count(F.lit(1)).alias("rows"))
+    rows = family_letters(df, flag_cols)
     flags = [F.struct(F.lit(c).alias("flag"), F.substring("letters", i, 1).alias("family")) for i, c in enumerate(flag_cols, 1)]
     pairs = rows.select("rows", F.inline(F.array(*flags))).where(F.col("family").isin(families))
     return pairs.groupBy("flag", "family").agg(F.sum("rows").alias("rows"))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from flagstone.operators.profile import null_profile, sentinel_profile
-from flagstone.operators.quality import code_counts
+from flagstone.operators.quality import code_counts, family_letters
 from flagstone.plans.aviation import jobs as aviation
 from flagstone.plans.aviation import reports as flight_reports
 from flagstone.plans.aviation.star import build_quality_star, key_integrity
@@ -54,6 +54,8 @@ def flight_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     aviation.airports_cleanse(spark, tables_dir)
     star = aviation.flight_star(spark, tables_dir)
     qstar = build_quality_star(*flagged)
+    # The four issue reports start from this count. Persisted, it joins the flags of all flights once, not once for each.
+    letters = family_letters(qstar, qstar.columns).persist()
     raw = [aviation.raw_table(spark, tables_dir, t) for t in ("flights", "planes", "airports")]
     reports: list[tuple[str, Callable[[], DataFrame]]] = [
         ("star_integrity", lambda: key_integrity(*raw)),
@@ -72,7 +74,10 @@ def flight_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
         "engines_by_haul", "seasons", "destinations_by_season", "delay_categories", "categorised_routes",
     ]:
         reports.append((name, (lambda f: lambda: f(star))(getattr(flight_reports, name))))
-    return _run(spark, tables_dir, "flights", reports)
+    try:
+        return _run(spark, tables_dir, "flights", reports)
+    finally:
+        letters.unpersist()
 
 
 def retail_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

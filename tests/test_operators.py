@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flagstone.operators.aggregate import commonest_per_group, pearson, share
 from flagstone.operators.joins import attach_group_stat, join_roles
 from flagstone.operators.profile import null_profile, sentinel_profile, shape
-from flagstone.operators.quality import family_counts
+from flagstone.operators.quality import family_counts, family_letters, family_rows
 
 
 def test_commonest_breaks_ties_on_smallest_value_nulls_last(spark):
@@ -89,3 +89,14 @@ def test_hot_key_results_match_brute_force(spark):
     assert got == expected
     shares = {r["k"]: r["count"] for r in share(df, "k").collect()}
     assert shares["hot"] == n // 3 and sum(shares.values()) == n
+
+
+def test_counts_of_families_share_persisted_letters(spark):
+    df = spark.createDataFrame([("MA", None), ("FB", "MX"), ("MA", "")], "a string, b string")
+    letters = family_letters(df, df.columns).persist()
+    try:
+        missing = family_rows(df, df.columns, "M")
+        assert "InMemoryTableScan" in missing._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in missing.collect()} == {("a", 2), ("b", 1)}
+    finally:
+        letters.unpersist()
